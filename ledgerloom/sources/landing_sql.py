@@ -227,3 +227,76 @@ WHERE t.name ILIKE '%포괄손익%연결%'
 WAREHOUSE_SECTOR_MEMBERS_SQL = LOAD_CTES + """
 SELECT s.name AS sector_name, c.name AS corp_name FROM corporation c JOIN sector s ON c.sector = s.id
 """
+
+_TABLE_COUNTS = """
+SELECT 'market' AS table_name, count(*) AS {col} FROM market
+UNION ALL SELECT 'sector', count(*) FROM sector
+UNION ALL SELECT 'report_type', count(*) FROM report_type
+UNION ALL SELECT 'corporation', count(*) FROM corporation
+UNION ALL SELECT 'stock_code', count(*) FROM stock_code
+UNION ALL SELECT 'report', count(*) FROM report
+UNION ALL SELECT 'report_item', count(*) FROM report_item
+"""
+
+# Row counts of a warehouse holding exactly one full load (after a restart, a reset
+# and reload, or a stream that saw every delivery).
+TABLE_ROW_COUNTS_SQL = LOAD_CTES + _TABLE_COUNTS.format(col="row_count")
+
+EMPTY_TABLE_COUNTS_SQL = """
+SELECT table_name, CAST(0 AS BIGINT) AS row_count
+FROM (VALUES ('market'), ('sector'), ('report_type'), ('corporation'), ('stock_code'), ('report'), ('report_item')) t(table_name)
+"""
+
+# Loading batch by batch: every row is added by the batch holding its first line.
+INGEST_NEW_DELIVERIES_SQL = LOAD_CTES + """,
+firsts AS (
+  SELECT 'market' AS table_name, min(pos) AS first FROM ordered GROUP BY market
+  UNION ALL SELECT 'sector', min(pos) FROM ordered GROUP BY sector_code
+  UNION ALL SELECT 'report_type', min(pos) FROM ordered GROUP BY statement_type
+  UNION ALL SELECT 'corporation', min(pos) FROM ordered GROUP BY corp_name, sector_code
+  UNION ALL SELECT 'stock_code', min(pos) FROM ordered GROUP BY stock_code
+  UNION ALL SELECT 'report', min(pos) FROM line_keys GROUP BY report_kind, year, corporation, report_type, period_end
+  UNION ALL SELECT 'report_item', pos FROM ordered
+),
+added AS (
+  SELECT o.batch_no, f.table_name, count(*) AS n FROM firsts f JOIN ordered o ON o.pos = f.first GROUP BY o.batch_no, f.table_name
+),
+grid AS (
+  SELECT b.batch_no, t.table_name
+  FROM (SELECT DISTINCT batch_no FROM filing_files) b
+  CROSS JOIN (VALUES ('market'), ('sector'), ('report_type'), ('corporation'), ('stock_code'), ('report'), ('report_item')) t(table_name)
+)
+SELECT g.batch_no, g.table_name, coalesce(a.n, 0) AS rows_added
+FROM grid g LEFT JOIN added a ON a.batch_no = g.batch_no AND a.table_name = g.table_name
+"""
+
+COLUMN_VALUES_SQL = STAGING_CTES + "SELECT DISTINCT column_name, value FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM staging_rows" for c in FIELD_COLUMNS
+) + "\n)"
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH per AS (
+  SELECT source_file, count(*) AS deliveries, min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+  FROM filing_files GROUP BY source_file HAVING count(*) >= 2
+),
+carried AS (
+  SELECT f.source_file, count(DISTINCT l.delivery_id) AS carriers
+  FROM filing_lines l JOIN filing_files f USING (delivery_id)
+  WHERE f.source_file IN (SELECT source_file FROM per)
+  GROUP BY f.source_file, l.line_no, """ + ", ".join(f"l.{c}" for c in FIELD_COLUMNS) + """, l.extra
+),
+fewest AS (SELECT source_file, min(carriers) AS fewest FROM carried GROUP BY source_file)
+SELECT p.source_file, p.deliveries, p.first_delivered_at, p.last_delivered_at,
+       coalesce(f.fewest = p.deliveries, true) AS same_lines
+FROM per p LEFT JOIN fewest f USING (source_file)
+"""
+
+STREAM_QUARANTINE_MONITOR_SQL = FILE_LOAD_REPORT_SQL.replace(
+    ")\nSELECT st.delivery_id, st.source_file, st.status,", "),\nreport AS (\nSELECT st.delivery_id, st.source_file, st.status,"
+) + """)
+SELECT f.batch_no, count(*) AS deliveries, count(*) FILTER (WHERE r.status = 'loaded') AS loaded,
+       coalesce(sum(r.short_lines) FILTER (WHERE r.status = 'loaded'), 0) AS short_lines,
+       coalesce(sum(r.amount_rejects), 0) AS amount_rejects
+FROM filing_files f JOIN report r USING (delivery_id)
+GROUP BY f.batch_no
+"""

@@ -9,6 +9,7 @@ import pytest
 from conftest import assert_same
 from ledgerloom import jobs
 from ledgerloom.operators import analytics_sql as AQ
+from ledgerloom.plans import migrate_sql as MQ
 from ledgerloom.plans import reports_sql as RQ
 from ledgerloom.sources import landing_sql as LQ
 
@@ -43,6 +44,16 @@ CASES = [
     (jobs.old_duplicate_corporations, RQ.OLD_DUPLICATE_CORPORATIONS_SQL),
     (jobs.header_variants, RQ.HEADER_VARIANTS_SQL),
     (jobs.late_deliveries, RQ.LATE_DELIVERIES_SQL),
+    (jobs.check_constraints, RQ.CHECK_CONSTRAINTS_SQL),
+    (jobs.old_amount_rejects, RQ.OLD_AMOUNT_REJECTS_SQL),
+    (jobs.column_values, LQ.COLUMN_VALUES_SQL),
+    (jobs.duplicate_deliveries, LQ.DUPLICATE_DELIVERIES_SQL),
+    (jobs.stream_quarantine_monitor, LQ.STREAM_QUARANTINE_MONITOR_SQL),
+    (jobs.stream_ingest_deliveries, LQ.TABLE_ROW_COUNTS_SQL),
+    (jobs.reset_and_reload, LQ.TABLE_ROW_COUNTS_SQL),
+    (jobs.warehouse_truncate, LQ.EMPTY_TABLE_COUNTS_SQL),
+    (jobs.ingest_new_deliveries, LQ.INGEST_NEW_DELIVERIES_SQL),
+    (jobs.migrate_old_store, MQ.MIGRATE_OLD_STORE_SQL),
 ]
 
 LOAD_CASES = [
