@@ -6,7 +6,9 @@ cleaning runs inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import AMOUNT_TYPE
@@ -44,8 +46,8 @@ MISSING_TOKENS = (
     "null",
 )
 
-_CLASS = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in STRIP_CHARACTERS) + "]"
-_STRIP_PATTERN = rf"\A{_CLASS}+|{_CLASS}+\z"
+# The same characters as a Spark SQL string literal body, one \uXXXX escape each.
+_STRIP_LITERAL = "".join(f"\\u{ord(ch):04X}" for ch in STRIP_CHARACTERS)
 
 # A signed decimal number with optional fraction and exponent, after commas are removed.
 NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -56,9 +58,47 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+
+
+def _strip_sql(x: str) -> str:
+    return f"btrim({x}, '{_STRIP_LITERAL}')"
+
+
+def _unquote_sql(x: str) -> str:
+    return (
+        f"CASE WHEN length({x}) >= 2 AND startswith({x}, '\"') AND endswith({x}, '\"') "
+        f"THEN replace(substring({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END"
+    )
+
+
+def _missing_sql(x: str) -> str:
+    return f"CASE WHEN {x} IN ({_TOKENS_SQL}) THEN NULL ELSE {x} END"
+
+
+def clean_sql(column: str) -> str:
+    """The cleaning of ``clean_field`` as one Spark SQL expression over a column name."""
+    return _missing_sql(f"({_unquote_sql(f'({_strip_sql(f"`{column}`")})')})")
+
+
+def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Clean ``columns`` of df in three projections: strip, unquote, missing tokens.
+
+    Each step reads the previous step's column, and Catalyst does not merge projections
+    when that would evaluate a non-trivial expression twice, so every field is
+    stripped once. Expressions are built from SQL text: one call into the JVM per
+    column rather than hundreds of small Column calls.
+    """
+    for step in (_strip_sql, _unquote_sql, _missing_sql):
+        df = df.select(
+            *[F.expr(step(f"`{c}`")).alias(c) if c in columns else F.col(f"`{c}`") for c in df.columns]
+        )
+    return df
+
+
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space exactly as Python's str.strip() does."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(STRIP_CHARACTERS))
 
 
 def unquote(c: Column | str) -> Column:
@@ -77,6 +117,8 @@ def null_if_missing(c: Column | str) -> Column:
 
 def clean_field(c: Column | str) -> Column:
     """Strip, unquote, then map missing tokens to NULL: the cleaning every field gets."""
+    if isinstance(c, str):
+        return F.expr(clean_sql(c))
     return null_if_missing(unquote(strip_text(c)))
 
 

@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -123,24 +123,18 @@ class Warehouse:
         found = {r["name"]: r["m"] for r in rec.collect()}
         return {t: int(found.get(t) or 0) for t in TABLES}
 
-    def _append(self, table: str, rows: DataFrame, token: str) -> None:
+    def _append(self, table: str, rows: DataFrame, token: str) -> tuple[int, int | None]:
+        """Append rows under the load's token; returns (rows written, largest id).
+
+        The two figures are observed while the write runs, so they cost no extra job.
+        """
         cols = TABLE_SCHEMAS[table].fieldNames()
+        seen = Observation()
         out = rows.select(*cols).withColumn("load_id", F.lit(token))
+        out = out.observe(seen, F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
         out.write.mode("append").partitionBy(*_partition_columns(table)).parquet(self.path(table))
-
-    def _written(self, token: str, tables: Sequence[str]) -> dict[str, tuple[int, int | None]]:
-        """(row count, largest id) of each table's rows under ``token``, in one job."""
-        parts = [
-            self._read_raw(t, _stored_schema(t))
-            .where(F.col("load_id") == token)
-            .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
-            .select(F.lit(t).alias("name"), "n", "m")
-            for t in tables
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return {r["name"]: (int(r["n"]), r["m"]) for r in out.collect()}
+        metrics = seen.get
+        return int(metrics["n"]), metrics["m"]
 
     def _commit(self, token: str, files: DataFrame, written: dict[str, tuple[int, int | None]]) -> None:
         """Write the load's commit record as a single file, so it appears atomically."""
@@ -183,9 +177,7 @@ class Warehouse:
         """Store ready-made rows for some tables as one committed load (used by migrations)."""
         token = uuid.uuid4().hex
         names = [t for t in TABLES if t in tables]
-        for t in names:
-            self._append(t, tables[t], token)
-        written = self._written(token, names)
+        written = {t: self._append(t, tables[t], token) for t in names}
         empty_files = self.spark.createDataFrame([], "source_file string")
         self._commit(token, files if files is not None else empty_files, written)
         return self.spark.createDataFrame([(t, written[t][0]) for t in names], "table_name string, rows_added bigint")
@@ -212,9 +204,15 @@ class Warehouse:
             scan = scan.join(deliveries.select("delivery_id").distinct(), "delivery_id", "left_semi")
         chosen = scan.join(self.loaded_files(), "source_file", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            n_files = chosen.count()
+            summary = chosen.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.first(F.when(F.col("year").isNull(), F.col("source_file")), ignorenulls=True).alias("bad"),
+            ).first()
+            n_files = summary["n"]
             if n_files == 0:
                 return spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
+            if summary["bad"] is not None:
+                raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
             todo = number_in_order(
                 chosen, ["batch_no", "dir_rank", "source_file"], 0, "file_seq", small=n_files <= SINGLE_TASK_ROWS
             )
@@ -223,17 +221,18 @@ class Warehouse:
             chosen.unpersist()
 
     @staticmethod
-    def _validate(todo: DataFrame, staging: DataFrame) -> None:
-        """Refuse the batch before any write when a file name or a required value is bad."""
-        bad_name = todo.where(F.col("year").isNull()).select("source_file").limit(1).collect()
-        if bad_name:
-            raise LoadRefused(f"file name does not start with a business year: {bad_name[0][0]}")
-        missing_any = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_FIELDS])
-        missing = staging.where(missing_any).select("source_file", "line_no", *REQUIRED_FIELDS).limit(1).collect()
-        if missing:
-            r = missing[0]
-            field = next(c for c in REQUIRED_FIELDS if r[c] is None)
-            raise LoadRefused(f"{r['source_file']} line {r['line_no']}: required field {field} is missing")
+    def _check_staging(staging: DataFrame) -> int:
+        """Count the staging lines, refusing the batch first if a required value is missing."""
+        missing_any = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in REQUIRED_FIELDS])
+        first_bad = F.when(missing_any, F.struct("source_file", "line_no", *REQUIRED_FIELDS))
+        summary = staging.agg(
+            F.count(F.lit(1)).alias("n"), F.first(first_bad, ignorenulls=True).alias("bad")
+        ).first()
+        bad = summary["bad"]
+        if bad is not None:
+            field = next(c for c in REQUIRED_FIELDS if bad[c] is None)
+            raise LoadRefused(f"{bad['source_file']} line {bad['line_no']}: required field {field} is missing")
+        return int(summary["n"])
 
     def _ingest_files(
         self, todo: DataFrame, lines: DataFrame, after_write: Callable[[str], None] | None = None
@@ -243,18 +242,19 @@ class Warehouse:
         staging = clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
         staging = staging.drop("amount_text", "file_seq").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._validate(todo, staging)
+            small = self._check_staging(staging) <= SINGLE_TASK_ROWS
         except LoadRefused:
             staging.unpersist()
             raise
-        small = staging.count() <= SINGLE_TASK_ROWS
         token = uuid.uuid4().hex
         committed, start = self.state()
         try:
             stored = {t: self.read(t, committed=committed) for t in TABLES}
 
+            written: dict[str, tuple[int, int | None]] = {}
+
             def write(table: str, rows: DataFrame) -> DataFrame:
-                self._append(table, rows, token)
+                written[table] = self._append(table, rows, token)
                 if after_write is not None:
                     after_write(table)
                 return self.read(table, pending=token, committed=committed)
@@ -273,7 +273,6 @@ class Warehouse:
             reports = write("report", N.new_reports(line_keys, stored["report"], start["report"], small))
             write("report_item", N.new_items(staging, line_keys, reports, start["report_item"], small))
             line_keys.unpersist()
-            written = self._written(token, TABLES)
             self._commit(token, todo.select("source_file"), written)
         finally:
             staging.unpersist()

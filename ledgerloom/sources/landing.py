@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import (
+    clean_columns,
     clean_field,
     integer_code,
     is_unreadable_amount,
     parse_amount,
     unwrap_stock_code,
 )
+from ledgerloom.session import spread
 from ledgerloom.schema import (
     ALL_DIRECTORIES,
     DEFAULT_DIRECTORIES,
@@ -40,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two landing-zone tables (filing_files, filing_lines)."""
-    return read_table(spark, data_dir, "filing_files"), read_table(spark, data_dir, "filing_lines")
+    return read_table(spark, data_dir, "filing_files"), spread(read_table(spark, data_dir, "filing_lines"))
 
 
 def top_directory(path: Column | str = "source_file") -> Column:
@@ -103,20 +105,12 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Keeps ``amount_text`` (the cleaned amount text) next to the parsed decimal so
     that rejects can be reported from the same rows, and passes ``keep`` through.
     """
-    full = raw.where(F.col("amount").isNotNull())
-    cleaned = {c: clean_field(c) for c in FIELD_COLUMNS}
-    out = full.select(
-        "source_file",
-        "line_no",
-        "dir_rank",
-        "year",
-        "batch_no",
-        *keep,
-        *[cleaned[c].alias(c) for c in FIELD_COLUMNS if c != "amount"],
-        cleaned["amount"].alias("amount_text"),
+    full = raw.where(F.col("amount").isNotNull()).select(
+        "source_file", "line_no", "dir_rank", "year", "batch_no", *keep, *FIELD_COLUMNS
     )
+    cleaned = clean_columns(full, FIELD_COLUMNS).withColumnRenamed("amount", "amount_text")
     return (
-        out.withColumn("stock_code", unwrap_stock_code("stock_code"))
+        cleaned.withColumn("stock_code", unwrap_stock_code("stock_code"))
         .withColumn("sector_code", integer_code("sector_code"))
         .withColumn("amount", parse_amount("amount_text"))
     )

@@ -13,6 +13,14 @@ from ledgerloom.sources.landing import read_landing
 from ledgerloom.streaming import deliveries as S
 
 
+def _land(df, folder, name):
+    """Write df as one Parquet file named ``name`` directly inside ``folder``."""
+    staging = tempfile.mkdtemp(prefix="part-")
+    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "out"))
+    part = next(f for f in os.listdir(os.path.join(staging, "out")) if f.endswith(".parquet"))
+    os.replace(os.path.join(staging, "out", part), os.path.join(folder, name))
+
+
 def _natural(wh, table):
     keys = {
         "market": ["name"], "sector": ["code"], "report_type": ["name"], "corporation": ["name"],
@@ -31,10 +39,10 @@ def test_stream_in_parts_with_restart_matches_batch_load(spark, small_dir):
     # The manifest lands in three files; the stream stops after the first two parts and restarts.
     parts = [ids[:cut // 2], ids[cut // 2:cut], ids[cut:]]
     for i, part in enumerate(parts[:2]):
-        files.where(F.col("delivery_id").isin(part)).coalesce(1).write.parquet(os.path.join(manifest, f"part{i}"))
+        _land(files.where(F.col("delivery_id").isin(part)), manifest, f"part{i}.parquet")
     stream = S.delivery_stream(spark, manifest, "*.parquet", files_per_trigger=1)
     S.stream_ingest(stream, lines, wh, checkpoint).awaitTermination()
-    files.where(F.col("delivery_id").isin(parts[2])).coalesce(1).write.parquet(os.path.join(manifest, "part2"))
+    _land(files.where(F.col("delivery_id").isin(parts[2])), manifest, "part2.parquet")
     stream = S.delivery_stream(spark, manifest, "*.parquet", files_per_trigger=1)
     S.stream_ingest(stream, lines, wh, checkpoint).awaitTermination()
 
