@@ -4,13 +4,15 @@ Layout under ``root``::
 
     <table>/load_id=<token>/part-*.parquet          market ... report
     report_item/year=<y>/load_id=<token>/part-*.parquet
-    _loads/load_id=<token>/part-*.parquet            commit record of a load
+    _loaded_files/load_id=<token>/part-*.parquet     source files a load read
+    _loads/load_id=<token>/part-0.parquet            commit marker of a load
 
 Every load writes its new rows under a fresh ``load_id`` token, dimensions first,
-then reports, then items, and finally one small commit record listing the files it
-loaded and each table's largest id. Readers only see loads that have a commit
-record, so a load that stops part way leaves nothing visible and a restart simply
-runs it again under a new token. Rows already stored never change: a natural key
+then reports, then items, then the names of the files it read (in parallel, as
+many files as the writing tasks make), and finally a commit marker: one small
+single-file write with each table's largest id, which appears atomically. Readers
+only see loads that have a marker, so a load that stops part way leaves nothing
+visible and a restart simply runs it again under a new token. Rows already stored never change: a natural key
 that is stored keeps its row and id, and new rows continue the numbering.
 """
 
@@ -32,6 +34,8 @@ from ledgerloom.session import list_dir
 from ledgerloom.sources.landing import archive_scan, clean_lines
 
 LOADS = "_loads"
+LOADED_FILES = "_loaded_files"
+LOADED_FILES_SCHEMA = StructType([StructField("source_file", StringType()), StructField("load_id", StringType())])
 LOAD_SCHEMA = StructType(
     [
         StructField("kind", StringType()),
@@ -74,7 +78,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def load_record(self) -> DataFrame:
-        """Commit records of all finished loads: (kind, name, value, load_id)."""
+        """Commit markers of all finished loads: (kind, name, value, load_id)."""
         return self._read_raw(LOADS, LOAD_SCHEMA)
 
     def committed_loads(self) -> list[str]:
@@ -82,17 +86,16 @@ class Warehouse:
         return [r[0] for r in self.load_record().select("load_id").distinct().collect()]
 
     def state(self) -> tuple[list[str], dict[str, int]]:
-        """(tokens of finished loads that stored rows, largest stored id per table), one query.
+        """(tokens of finished loads, largest stored id per table), in one small query.
 
-        Only loads that stored rows have max_id entries; a load that stored no rows
-        has nothing to make visible, and its files count as loaded through the record.
+        The markers hold one row per load and table, so the result stays small.
         """
-        rec = self.load_record().where(F.col("kind") == "max_id")
-        rows = rec.groupBy("load_id", "name").agg(F.max("value").alias("m")).collect()
+        rows = self.load_record().groupBy("load_id", "name").agg(F.max("value").alias("m")).collect()
         loads = sorted({r["load_id"] for r in rows})
         top: dict[str, int] = {t: 0 for t in TABLES}
         for r in rows:
-            top[r["name"]] = max(top[r["name"]], int(r["m"]))
+            if r["name"] in top and r["m"] is not None:
+                top[r["name"]] = max(top[r["name"]], int(r["m"]))
         return loads, top
 
     def read(self, table: str, pending: str | None = None, committed: list[str] | None = None) -> DataFrame:
@@ -108,9 +111,12 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in TABLES}
 
-    def loaded_files(self) -> DataFrame:
+    def loaded_files(self, committed: list[str] | None = None) -> DataFrame:
         """source_file of every file a finished load read."""
-        return self.load_record().where(F.col("kind") == "file").select(F.col("name").alias("source_file"))
+        visible = self.committed_loads() if committed is None else committed
+        files = self._read_raw(LOADED_FILES, LOADED_FILES_SCHEMA)
+        cond = F.col("load_id").isin(*visible) if visible else F.lit(False)
+        return files.where(cond).select("source_file")
 
     def max_id(self, table: str) -> Column:
         """Largest stored id of a table as a scalar Column (0 when empty)."""
@@ -137,36 +143,42 @@ class Warehouse:
         return int(metrics["n"]), metrics["m"]
 
     def _commit(self, token: str, files: DataFrame, written: dict[str, tuple[int, int | None]]) -> None:
-        """Write the load's commit record as a single file, so it appears atomically."""
-        ids = [("max_id", t, int(m)) for t, (_, m) in written.items() if m is not None]
-        id_rows = self.spark.createDataFrame(ids, "kind string, name string, value bigint")
-        file_rows = files.select(
-            F.lit("file").alias("kind"), F.col("source_file").alias("name"), F.lit(None).cast("long").alias("value")
+        """Record the load's files, then write its marker as one file so it appears atomically."""
+        files.select("source_file").withColumn("load_id", F.lit(token)).write.mode("append").partitionBy(
+            "load_id"
+        ).parquet(self.path(LOADED_FILES))
+        marks = [("commit", None, None)] + [("max_id", t, int(m)) for t, (_, m) in written.items() if m is not None]
+        marker = self.spark.createDataFrame(marks, "kind string, name string, value bigint").withColumn(
+            "load_id", F.lit(token)
         )
-        record = file_rows.unionByName(id_rows).withColumn("load_id", F.lit(token))
-        record.coalesce(1).write.mode("append").partitionBy("load_id").parquet(self.path(LOADS))
+        marker.coalesce(1).write.mode("append").partitionBy("load_id").parquet(self.path(LOADS))
 
     # ------------------------------------------------------------- lifecycle
     def create(self) -> None:
         """Create the seven tables and the load record if absent, empty, with their schemas."""
-        for t in (*TABLES, LOADS):
-            schema = LOAD_SCHEMA if t == LOADS else _stored_schema(t)
-            parts = ["load_id"] if t == LOADS else _partition_columns(t)
+        for t in (*TABLES, LOADS, LOADED_FILES):
+            schema = {LOADS: LOAD_SCHEMA, LOADED_FILES: LOADED_FILES_SCHEMA}.get(t) or _stored_schema(t)
+            parts = ["load_id"] if t in (LOADS, LOADED_FILES) else _partition_columns(t)
             self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(self.path(t))
 
     def truncate(self) -> DataFrame:
         """Delete every row, facts before dimensions, keeping the table schemas.
 
-        The load record goes first, which hides all rows at once; the tables are then
-        emptied one by one. Returns (table_name, row_count) read back afterwards.
+        The commit markers go first, which hides all rows at once; the tables and the
+        record of loaded files are then emptied one by one. Returns (table_name,
+        row_count) read back afterwards.
         """
-        self.spark.createDataFrame([], LOAD_SCHEMA).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy("load_id").parquet(self.path(LOADS))
+        static = {"partitionOverwriteMode": "static"}
+        self.spark.createDataFrame([], LOAD_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
+            "load_id"
+        ).parquet(self.path(LOADS))
         for t in reversed(TABLES):
-            self.spark.createDataFrame([], _stored_schema(t)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "static"
-            ).partitionBy(*_partition_columns(t)).parquet(self.path(t))
+            self.spark.createDataFrame([], _stored_schema(t)).write.mode("overwrite").options(**static).partitionBy(
+                *_partition_columns(t)
+            ).parquet(self.path(t))
+        self.spark.createDataFrame([], LOADED_FILES_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
+            "load_id"
+        ).parquet(self.path(LOADED_FILES))
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
