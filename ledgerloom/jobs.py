@@ -232,6 +232,10 @@ def warehouse_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.statement_lines(tables, pattern=R.CONSOLIDATED_INCOME_PATTERN)
 
 
+def warehouse_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.report_item_totals(loaded_warehouse(spark, data_dir).tables())
+
+
 def warehouse_sector_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sector_members(loaded_warehouse(spark, data_dir).tables())
 

@@ -7,8 +7,8 @@ Layout under ``root``::
     _loaded_files/load_id=<token>/part-*.parquet     source files a load read
     _loads/load_id=<token>/part-0.parquet            commit marker of a load
 
-Every load writes its new rows under a fresh ``load_id`` token, dimensions first,
-then reports, then items, then the names of the files it read (in parallel, as
+Every load writes its new rows under a fresh ``load_id`` token, dimensions first
+(independent ones as concurrent Spark jobs), then reports, then items, then the names of the files it read (in parallel, as
 many files as the writing tasks make), and finally a commit marker: one small
 single-file write with each table's largest id, which appears atomically. Readers
 only see loads that have a marker, so a load that stops part way leaves nothing
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -271,18 +272,28 @@ class Warehouse:
                     after_write(table)
                 return self.read(table, pending=token, committed=committed)
 
-            markets = write("market", N.new_markets(staging, stored["market"], start["market"], small))
-            sectors = write("sector", N.new_sectors(staging, stored["sector"], start["sector"], small))
-            types = write("report_type", N.new_report_types(staging, stored["report_type"], start["report_type"], small))
+            def together(*steps):
+                """Run independent table writes as concurrent Spark jobs, in table order."""
+                with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                    futures = [pool.submit(write, t, rows) for t, rows in steps]
+                    return [f.result() for f in futures]
+
+            markets, sectors, types = together(
+                ("market", N.new_markets(staging, stored["market"], start["market"], small)),
+                ("sector", N.new_sectors(staging, stored["sector"], start["sector"], small)),
+                ("report_type", N.new_report_types(staging, stored["report_type"], start["report_type"], small)),
+            )
             corps = write(
                 "corporation", N.new_corporations(staging, sectors, stored["corporation"], start["corporation"], small)
             )
-            write(
-                "stock_code",
-                N.new_stock_codes(staging, markets, sectors, corps, stored["stock_code"], start["stock_code"], small),
-            )
             line_keys = N.line_report_keys(staging, corps, types).persist(StorageLevel.MEMORY_AND_DISK)
-            reports = write("report", N.new_reports(line_keys, stored["report"], start["report"], small))
+            _, reports = together(
+                (
+                    "stock_code",
+                    N.new_stock_codes(staging, markets, sectors, corps, stored["stock_code"], start["stock_code"], small),
+                ),
+                ("report", N.new_reports(line_keys, stored["report"], start["report"], small)),
+            )
             write("report_item", N.new_items(staging, line_keys, reports, start["report_item"], small))
             line_keys.unpersist()
             self._commit(token, todo.select("source_file"), written)

@@ -300,3 +300,11 @@ SELECT f.batch_no, count(*) AS deliveries, count(*) FILTER (WHERE r.status = 'lo
 FROM filing_files f JOIN report r USING (delivery_id)
 GROUP BY f.batch_no
 """
+
+WAREHOUSE_REPORT_TOTALS_SQL = LOAD_CTES + """
+SELECT i.report, c.name AS corp_name, r.quarter AS report_kind, r.year, t.name AS statement_type, r.date AS period_end,
+       count(*) AS lines, count(i.amount) AS amount_lines, CAST(sum(i.amount) AS DECIMAL(38,4)) AS amount_sum
+FROM report_item i LEFT JOIN report r ON r.id = i.report
+LEFT JOIN corporation c ON c.id = r.corporation LEFT JOIN report_type t ON t.id = r.report_type
+GROUP BY i.report, c.name, r.quarter, r.year, t.name, r.date
+"""

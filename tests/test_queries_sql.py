@@ -99,3 +99,4 @@ def test_warehouse_listings_match_sql(loaded, small_dir):
     assert_same(C.namesake_companies(tables), small_dir, AQ.NAMESAKE_COMPANIES_SQL)
     assert_same(C.companies_without_code(tables), small_dir, AQ.COMPANIES_WITHOUT_CODE_SQL)
     assert_same(R.missing_amounts(tables["report_item"]), small_dir, LQ.MISSING_AMOUNTS_SQL)
+    assert_same(R.report_item_totals(tables), small_dir, LQ.WAREHOUSE_REPORT_TOTALS_SQL)
