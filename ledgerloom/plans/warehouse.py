@@ -215,7 +215,10 @@ class Warehouse:
         scan = archive_scan(files, directories)
         if deliveries is not None:
             scan = scan.join(deliveries.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        chosen = scan.join(self.loaded_files(), "source_file", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        committed, start = self.state()
+        chosen = scan.join(self.loaded_files(committed), "source_file", "left_anti").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             summary = chosen.agg(
                 F.count(F.lit(1)).alias("n"),
@@ -229,7 +232,7 @@ class Warehouse:
             todo = number_in_order(
                 chosen, ["batch_no", "dir_rank", "source_file"], 0, "file_seq", small=n_files <= SINGLE_TASK_ROWS
             )
-            return self._ingest_files(todo, lines, after_write)
+            return self._ingest_files(todo, lines, committed, start, after_write)
         finally:
             chosen.unpersist()
 
@@ -248,7 +251,12 @@ class Warehouse:
         return int(summary["n"])
 
     def _ingest_files(
-        self, todo: DataFrame, lines: DataFrame, after_write: Callable[[str], None] | None = None
+        self,
+        todo: DataFrame,
+        lines: DataFrame,
+        committed: list[str],
+        start: dict[str, int],
+        after_write: Callable[[str], None] | None = None,
     ) -> DataFrame:
         spark = self.spark
         raw = lines.join(todo.select("delivery_id", "source_file", "dir_rank", "year", "batch_no", "file_seq"), "delivery_id")
@@ -260,7 +268,6 @@ class Warehouse:
             staging.unpersist()
             raise
         token = uuid.uuid4().hex
-        committed, start = self.state()
         try:
             stored = {t: self.read(t, committed=committed) for t in TABLES}
 
