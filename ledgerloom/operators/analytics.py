@@ -62,7 +62,8 @@ def filing_gaps(staging: DataFrame) -> DataFrame:
         "stock_code",
         F.explode(F.sequence("y0", "y1")).alias("year"),
     ).select("stock_code", "year", F.explode(F.array(*[F.lit(k) for k in REPORT_KINDS])).alias("report_kind"))
-    return expected.join(filed, ["stock_code", "year", "report_kind"], "left_anti")
+    # A NULL listing code is a value of its own, so its filed periods are not gaps.
+    return join_null_safe(expected, filed, ["stock_code", "year", "report_kind"], "left_anti")
 
 
 ANNUAL_KEY = ("stock_code", "statement_type", "account_code", "currency")

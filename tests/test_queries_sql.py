@@ -72,7 +72,10 @@ def test_job_matches_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+ODD_CASES = CASES[:22]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), odd, sql)
