@@ -105,3 +105,29 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(name), EqualTo(name," in plan
     assert os.path.isdir(small_dir)
+
+
+def test_year_over_year_change_on_built_rows(spark):
+    # Listing codes and accounts made up for the test; NULL account codes match each other.
+    from decimal import Decimal
+
+    from ledgerloom.schema import STAGING_SCHEMA
+
+    def line(year, account, amount, kind="사업보고서"):
+        return (f"f{year}.txt", 1, 0, year, 1, "손익계산서", "000001", "회사", "M", 1, "업종", "12",
+                f"{year}-12-31", kind, "KRW", account, "이름", Decimal(amount) if amount is not None else None)
+
+    rows = [
+        line(2020, "rev", "100"), line(2020, "rev", "50"), line(2021, "rev", "300"),
+        line(2020, None, "0"), line(2021, None, "10"),
+        line(2022, "rev", "1"), line(2021, "cost", "5"), line(2023, "cost", "7"),
+        line(2021, "rev", "999", kind="반기보고서"), line(2022, "rev", None),
+    ]
+    staging = spark.createDataFrame(rows, STAGING_SCHEMA)
+    got = {(r.account_code, r.year): r for r in A.year_over_year_change(staging).collect()}
+    assert set(got) == {("rev", 2021), ("rev", 2022), (None, 2021)}
+    assert (got[("rev", 2021)].prior_amount, got[("rev", 2021)].amount, got[("rev", 2021)].change) == (
+        Decimal("150.0000"), Decimal("300.0000"), Decimal("150.0000"))
+    assert got[("rev", 2021)].change_ratio == 1.0
+    assert got[("rev", 2022)].change_ratio == (1 - 300) / 300
+    assert got[(None, 2021)].change_ratio is None

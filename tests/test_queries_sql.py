@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from ledgerloom import jobs
 from ledgerloom.operators import analytics_sql as AQ
 from ledgerloom.plans import migrate_sql as MQ
