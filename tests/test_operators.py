@@ -131,3 +131,10 @@ def test_year_over_year_change_on_built_rows(spark):
     assert got[("rev", 2021)].change_ratio == 1.0
     assert got[("rev", 2022)].change_ratio == (1 - 300) / 300
     assert got[(None, 2021)].change_ratio is None
+
+
+def test_rankings_and_totals_reduce_before_the_shuffle(spark, small_dir):
+    top = jobs.top_revenue_by_sector(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in top and "Partial" in top
+    totals = jobs.report_totals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in totals and "partial_count" in totals
