@@ -45,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write df once as Parquet in the shared folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors; readers take
+    only the columns they need.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its Hadoop file system."""
     jvm = spark.sparkContext._jvm
