@@ -6,8 +6,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.llm import simhash
+from ledgerloom.llm import decontaminate, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +18,19 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near-duplicates it is in."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which items it repeats."""
+    documents, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    found = documents.select("doc_id", decontaminate.benchmark_hits(documents, items).alias("found")).select("doc_id", "found.*")
+    # hits holds start, end, start, end ...: their lengths are the differences of each pair.
+    n_hit = F.aggregate(F.transform("hits", lambda at, i: F.when(i % 2 == 0, -at).otherwise(at)), F.lit(0).cast("long"), lambda a, b: a + b)
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
