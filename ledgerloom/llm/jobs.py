@@ -1,20 +1,27 @@
 """Ready-to-run corpus jobs: each takes (spark, data_dir) and returns a DataFrame.
 
-``data_dir`` holds the Parquet tables documents, benchmark, labels and pages.
+``data_dir`` holds the Parquet tables documents, benchmark, labels and pages. Jobs that
+encode text take the tokenizer's file from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, simhash
+from ledgerloom.llm import decontaminate, pieces, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near-duplicates it is in."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
@@ -34,3 +41,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text they decode to."""
+    documents = _table(spark, data_dir, "documents")
+    return documents.select("doc_id", pieces.encoded(documents, tokenizer_file()).alias("found")).select(
+        "doc_id",
+        "found.n_tokens",
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
+    )
