@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontaminate, pieces, simhash
+from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,16 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("found.ids", 256).alias("ids_sha256"),
         F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the base kinds, a digest of their places, and all spans."""
+    found = _table(spark, data_dir, "documents").select("doc_id", personal_data_spans("text").alias("found"))
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
