@@ -63,6 +63,10 @@ def _joined(spans: Column) -> Column:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts of the base kinds, a digest of their places, and all spans."""
     found = _table(spark, data_dir, "documents").select("doc_id", personal_data_spans("text").alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number_of(kind) for kind in BASE_KINDS]
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
