@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, pieces, simhash
+from ledgerloom.llm import decontaminate, pieces, simhash, toxicity
 from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
 
@@ -70,3 +70,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [number_of(kind) for kind in BASE_KINDS]
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document's label is kept for testing: a third of all, by a checksum of the key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_grammar(spark: SparkSession, data_dir: str) -> toxicity.Grammar:
+    """The grammar learned from the labels that are not held out."""
+    return toxicity.fit_grammar(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, and whether its label was held out from learning."""
+    documents = _table(spark, data_dir, "documents")
+    score = toxicity.toxicity(documents, toxicity_grammar(spark, data_dir))
+    found = documents.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= toxicity.REJECTED_SCORE).cast("int"))
