@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, pieces, simhash, toxicity
+from ledgerloom.llm import decontaminate, pieces, sharding, simhash, toxicity
 from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
+SHARDS = 8
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -88,3 +90,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.toxicity(documents, toxicity_grammar(spark, data_dir))
     found = documents.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= toxicity.REJECTED_SCORE).cast("int"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document, and the shard it would have if there was one more."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.jump_shard("doc_id", SHARDS).alias("shard"),
+        sharding.jump_shard("doc_id", SHARDS + 1).alias("grown_shard"),
+    )
+    return sharding.with_slots(rows, "doc_id").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
