@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, pieces, sharding, simhash, toxicity
+from ledgerloom.llm import decontaminate, pieces, sharding, simhash, toxicity, warc, wrappers
 from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
 SHARDS = 8
@@ -104,3 +104,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         sharding.jump_shard("doc_id", SHARDS + 1).alias("grown_shard"),
     )
     return sharding.with_slots(rows, "doc_id").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = wrappers.extract_main_text(_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def warc_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata and conversion records of every web page."""
+    return warc.derive_records(_table(spark, data_dir, "pages")).select("source.page_id", "*").drop("source")
