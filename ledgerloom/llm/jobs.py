@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, pieces, sharding, simhash, toxicity, warc, wrappers
+from ledgerloom.llm import decontaminate, licenses, minhash, pieces, sharding, simhash, toxicity, warc, wrappers
 from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
 SHARDS = 8
@@ -115,3 +115,14 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata and conversion records of every web page."""
     return warc.derive_records(_table(spark, data_dir, "pages")).select("source.page_id", "*").drop("source")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprints of every document and of an edited copy, with their likeness."""
+    return minhash.compare_with_next(_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    documents = _table(spark, data_dir, "documents")
+    return licenses.scan_licenses(documents, licenses.fit_classifier(documents))
