@@ -20,6 +20,7 @@ from ledgerloom.operators.normalize import new_sectors
 from ledgerloom.plans import reports as R
 from ledgerloom.plans.migrate import migrate_into, old_store_tables, read_old_store
 from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.schema import TABLES
 from ledgerloom.session import scratch_path
 from ledgerloom.sources import landing as L
 from ledgerloom.streaming import deliveries as S
@@ -322,7 +323,7 @@ MANIFEST_PATTERN = "filing_files.parquet"
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     stream = S.delivery_stream(spark, data_dir, MANIFEST_PATTERN)
-    query = S.stream_ingest(stream, _landing(spark, data_dir)[1], wh, scratch_path(spark, "stream-checkpoint"))
+    query = S.stream_ingest(stream, lambda: _landing(spark, data_dir)[1], wh, scratch_path(spark, "stream-checkpoint"))
     query.awaitTermination()
     return wh.row_counts()
 
@@ -331,8 +332,36 @@ def stream_quarantine_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "monitor")
     stream = S.delivery_stream(spark, data_dir, MANIFEST_PATTERN)
     query = S.stream_quarantine_monitor(
-        stream, _landing(spark, data_dir)[1], output, scratch_path(spark, "monitor-checkpoint")
+        stream, lambda: _landing(spark, data_dir)[1], output, scratch_path(spark, "monitor-checkpoint")
     )
     query.awaitTermination()
     return S.monitor_totals(spark, output)
 
+
+
+# ------------------------------------------------------- the warehouse's own records
+def _loaded_by_batch(spark: SparkSession, data_dir: str) -> Warehouse:
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.ingest_batches(*_landing(spark, data_dir))
+    return wh
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every committed load with its files and the rows it added to each table."""
+    return _loaded_by_batch(spark, data_dir).history()
+
+
+def load_problem_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines each load set aside and the amounts it could not read."""
+    return _loaded_by_batch(spark, data_dir).problem_lines()
+
+
+def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the tables, read their definitions by name, load them, and create them again."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.create()
+    created = {t: (spark.table(t).dtypes, spark.table(t).count()) for t in TABLES}
+    wh.ingest(*_landing(spark, data_dir))
+    wh.create()
+    rows = [(t, ", ".join(f"{c} {kind}" for c, kind in columns), n, spark.table(t).count()) for t, (columns, n) in created.items()]
+    return spark.createDataFrame(rows, "table_name string, definition string, rows_created bigint, rows_kept bigint")

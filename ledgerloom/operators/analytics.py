@@ -192,21 +192,22 @@ def approx_amount_quantiles(staging: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of amounts in won per account and year.
 
     percentile_approx keeps a mergeable Greenwald-Khanna sketch per group; its rank
-    error is at most n / accuracy, far inside n / 100, and it returns data values.
+    error is at most n / accuracy, far inside n / 100. It works on doubles, so the
+    stored amount is looked up again: the smallest that the estimate stands for.
     """
     krw = staging.where(
         (F.col("currency") == "KRW") & F.col("account_code").isNotNull() & F.col("amount").isNotNull()
     )
     agg = krw.groupBy("account_code", "year").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("amount", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
+        F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
     )
-    return agg.select(
-        "account_code",
-        "year",
-        "n",
-        F.col("_q")[0].cast(AMOUNT_TYPE).alias("p50"),
-        F.col("_q")[1].cast(AMOUNT_TYPE).alias("p90"),
+    near = krw.select("account_code", "year", "amount", F.col("amount").cast("double").alias("_a")).join(
+        agg, ["account_code", "year"]
+    )
+    return near.groupBy("account_code", "year").agg(
+        F.max("n").alias("n"),
+        *[F.min(F.when(F.col("_a") == F.col("_q")[i], F.col("amount"))).alias(p) for i, p in enumerate(("p50", "p90"))],
     )
 
 

@@ -1,12 +1,8 @@
 """Company identity across renames, sector moves and second listings.
 
 Company records (cleaned name with sector code) and listing codes form a bipartite
-graph, one edge per distinct (record, code) seen on a line. Its connected components
-are found by min-label propagation: every code starts with its own text as label,
-then records take the smallest label of their codes and codes the smallest label of
-their records, until no label changes. Each round is two partial-aggregating
-group-bys over the edge table; the edge table is checkpointed every round so the
-lineage stays short however long the chains are.
+graph, one edge per distinct (record, code) seen on a line. Its connected components are
+the firms. A missing name or sector is a value like any other.
 """
 
 from __future__ import annotations
@@ -14,34 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import materialize
+from ledgerloom.operators.components import connected_components
 
 RECORD = ("corp_name", "sector_code")
 
 
 def company_identity_groups(staging: DataFrame) -> DataFrame:
     """One row per company record: group_code (smallest code of its component) and group_size."""
-    edges = materialize(staging.where(F.col("stock_code").isNotNull()).select(*RECORD, "stock_code").distinct())
-    labels = edges.select("stock_code", F.col("stock_code").alias("label")).distinct()
-    # Labels only ever decrease, so the loop ends after at most diameter + 1 rounds.
-    while True:
-        rec_label = edges.join(labels, "stock_code").groupBy(*RECORD).agg(F.min("label").alias("label"))
-        new_labels = materialize(
-            edges.join(rec_label, list(RECORD)).groupBy("stock_code").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "stock_code")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    records = staging.select(*RECORD).distinct()
-    rec_label = edges.join(labels, "stock_code").groupBy(*RECORD).agg(F.min("label").alias("group_code"))
-    grouped = records.join(rec_label, list(RECORD), "left")
+    # Codes sort before records, so the smallest node of a component is its smallest code.
+    record = F.concat(F.lit("1"), F.to_json(F.struct(*RECORD)))
+    edges = staging.where(F.col("stock_code").isNotNull()).select(
+        F.concat(F.lit("0"), "stock_code").alias("src"), record.alias("dst")
+    )
+    groups = connected_components(edges.distinct()).select(
+        F.col("node").alias("_record"), F.substr("component", F.lit(2)).alias("group_code")
+    )
+    records = staging.select(*RECORD).distinct().withColumn("_record", record)
+    grouped = records.join(groups, "_record", "left").drop("_record")
     sizes = grouped.groupBy("group_code").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_code", "left").select(
         *RECORD,

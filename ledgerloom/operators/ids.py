@@ -6,10 +6,10 @@ encoded as a single bigint ``arrival = file_seq << 32 | line_no`` where file_seq
 numbers the load's files in order, so that "first line of a key" is a plain
 ``min(arrival)`` aggregate with map-side partial aggregation.
 
-Dense numbering is a prefix sum. ``running_offset`` computes it with a range
-partitioning (every row of partition p precedes every row of p+1), a prefix within
-each partition, and a tiny table of per-partition totals whose size is bounded by
-the number of partitions. Nothing is collected to the driver and no window runs
+Dense numbering is a prefix sum. ``running_offset`` computes it over ranges of the
+order (every row of range p precedes every row of p+1), with a prefix within each
+range and a tiny table of range totals whose size is bounded by the number of
+partitions. Nothing is collected to the driver and no window runs
 without a partition key over more than one row per partition.
 """
 
@@ -25,11 +25,6 @@ from ledgerloom.session import materialize
 LINE_BITS = 32
 CHUNK_BITS = 16
 
-# Up to this many rows a prefix sum runs as one ordered window in a single task,
-# which is cheaper than a range shuffle plus a checkpoint. Bigger inputs take the
-# distributed path. A count decides, so the bound is measured, not assumed.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -45,37 +40,34 @@ def running_offset(
     weight: Column | str | None = None,
     start: Column | int = 0,
     out: str = "offset",
-    small: bool | None = None,
 ) -> DataFrame:
     """Add ``out`` = start + total weight of the rows strictly before each row in order.
 
     With no weight every row weighs 1, so ``out + 1`` numbers the rows densely.
     Ties in ``order`` are broken arbitrarily; pass a total order where it matters.
-    Small inputs are summed by one ordered window. Larger ones are range
-    partitioned and checkpointed once, so the result is deterministic even if tasks
-    are retried. ``small`` states whether the input has at most SINGLE_TASK_ROWS
-    rows when the caller knows a bound; otherwise the rows are counted.
+    The rows are stored once, so the result is the same if tasks are retried. Quantiles
+    of the first order column, which must be a number, cut them into as many ranges as
+    there are shuffle partitions; equal values stay in one range.
     """
     order_cols = _cols(order)
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if small is None:
-        small = df.count() <= SINGLE_TASK_ROWS
-    if small:
-        before_row = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, (start_col + F.coalesce(F.sum(w.cast("long")).over(before_row), F.lit(0))).cast("long"))
-    ranged = df.withColumn("_ro_w", w.cast("long")).repartitionByRange(_partitions(df), *order_cols)
-    tagged = materialize(ranged.withColumn("_ro_part", F.spark_partition_id()))
+    rows = materialize(df.withColumns({"_ro_w": w.cast("long"), "_ro_key": order_cols[0].cast("long")}))
+    parts = _partitions(df)
+    shares = F.array(*[F.lit(i / parts) for i in range(1, parts)] or [F.lit(0.0)])
+    cuts = rows.agg(F.percentile_approx("_ro_key", shares)).first()[0] or []
+    bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<bigint>")
+    tagged = rows.withColumn("_ro_part", F.size(F.filter(bounds, lambda cut: cut <= F.col("_ro_key"))))
     within = Window.partitionBy("_ro_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_ro_local", F.coalesce(F.sum("_ro_w").over(within), F.lit(0)))
     totals = tagged.groupBy("_ro_part").agg(F.sum("_ro_w").alias("_ro_total"))
-    # One row per partition: the window below has at most spark.sql.shuffle.partitions rows.
+    # One row per range: the window below has at most spark.sql.shuffle.partitions rows.
     before = Window.orderBy("_ro_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_ro_part", F.coalesce(F.sum("_ro_total").over(before), F.lit(0)).alias("_ro_base"))
     return (
         local.join(F.broadcast(offsets), "_ro_part")
         .withColumn(out, (start_col + F.col("_ro_base") + F.col("_ro_local")).cast("long"))
-        .drop("_ro_w", "_ro_part", "_ro_local", "_ro_base")
+        .drop("_ro_w", "_ro_key", "_ro_part", "_ro_local", "_ro_base")
     )
 
 
@@ -84,10 +76,9 @@ def number_in_order(
     order: Sequence[Column | str],
     start: Column | int = 0,
     out: str = "id",
-    small: bool | None = None,
 ) -> DataFrame:
     """Number rows start+1, start+2, ... in the given order."""
-    numbered = running_offset(df, order, None, start, "_offset", small)
+    numbered = running_offset(df, order, None, start, "_offset")
     return numbered.withColumn(out, (F.col("_offset") + 1).cast("long")).drop("_offset")
 
 
@@ -103,7 +94,6 @@ def number_lines(
     arrival_col: str = "arrival",
     start: Column | int = 0,
     out: str = "id",
-    small: bool | None = None,
 ) -> DataFrame:
     """Number every line start+1, ... in arrival order, without sorting all lines in one task.
 
@@ -115,7 +105,7 @@ def number_lines(
     chunk = F.shiftright(F.col(arrival_col), CHUNK_BITS)
     with_chunk = lines.withColumn("_chunk", chunk)
     sizes = with_chunk.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    chunk_base = running_offset(sizes, ["_chunk"], "_n", start, "_base", small).select("_chunk", "_base")
+    chunk_base = running_offset(sizes, ["_chunk"], "_n", start, "_base").select("_chunk", "_base")
     in_chunk = Window.partitionBy("_chunk").orderBy(arrival_col)
     return (
         with_chunk.withColumn("_rn", F.row_number().over(in_chunk))

@@ -3,8 +3,7 @@
 Each ``new_*`` function returns the rows a load adds to one table: natural keys not
 yet stored, with the attributes of their first line and ids that continue the
 stored numbering in arrival order. Stored rows are never changed. All inputs are
-DataFrames; ``start`` is the table's largest stored id (an int or a scalar Column)
-and ``small`` tells the numbering whether the new rows fit one task (see ``ids``).
+DataFrames; ``start`` is the table's largest stored id (an int or a scalar Column).
 
 Rules:
 - market, report_type: one row per exact cleaned name.
@@ -46,29 +45,29 @@ def _described(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
 
 
 def new_markets(
-    staging: DataFrame, stored: DataFrame, start: Column | int, small: bool | None = None
+    staging: DataFrame, stored: DataFrame, start: Column | int
 ) -> DataFrame:
     cand = first_arrival(staging, ["market"]).withColumnRenamed("market", "name")
     new = cand.join(stored.select("name"), "name", "left_anti")
-    return _described(number_in_order(new, ["first"], start, small=small), ["id", "name"])
+    return _described(number_in_order(new, ["first"], start), ["id", "name"])
 
 
 def new_sectors(
-    staging: DataFrame, stored: DataFrame, start: Column | int, small: bool | None = None
+    staging: DataFrame, stored: DataFrame, start: Column | int
 ) -> DataFrame:
     cand = first_value(staging, ["sector_code"], ["sector_name"]).select(
         F.col("sector_code").alias("code"), F.col("sector_name").alias("name"), "first"
     )
     new = cand.join(stored.select("code"), "code", "left_anti")
-    return number_in_order(new, ["first"], start, small=small).select("id", "code", "name")
+    return number_in_order(new, ["first"], start).select("id", "code", "name")
 
 
 def new_report_types(
-    staging: DataFrame, stored: DataFrame, start: Column | int, small: bool | None = None
+    staging: DataFrame, stored: DataFrame, start: Column | int
 ) -> DataFrame:
     cand = first_arrival(staging, ["statement_type"]).withColumnRenamed("statement_type", "name")
     new = cand.join(stored.select("name"), "name", "left_anti")
-    return _described(number_in_order(new, ["first"], start, small=small), ["id", "name"])
+    return _described(number_in_order(new, ["first"], start), ["id", "name"])
 
 
 def _sector_ids(sectors: DataFrame) -> DataFrame:
@@ -76,13 +75,13 @@ def _sector_ids(sectors: DataFrame) -> DataFrame:
 
 
 def new_corporations(
-    staging: DataFrame, sectors: DataFrame, stored: DataFrame, start: Column | int, small: bool | None = None
+    staging: DataFrame, sectors: DataFrame, stored: DataFrame, start: Column | int
 ) -> DataFrame:
     """sectors: every sector row (stored and new) so codes resolve to ids."""
     cand = first_arrival(staging, ["corp_name", "sector_code"]).join(_sector_ids(sectors), "sector_code")
     cand = cand.select(F.col("corp_name").alias("name"), "sector", "first")
     new = cand.join(stored.select("name", "sector"), ["name", "sector"], "left_anti")
-    return _described(number_in_order(new, ["first"], start, small=small), ["id", "name", "sector"])
+    return _described(number_in_order(new, ["first"], start), ["id", "name", "sector"])
 
 
 def new_stock_codes(
@@ -92,7 +91,6 @@ def new_stock_codes(
     corporations: DataFrame,
     stored: DataFrame,
     start: Column | int,
-    small: bool | None = None,
 ) -> DataFrame:
     """Each new code takes the market and company (name, sector) of its first line."""
     cand = first_value(staging, ["stock_code"], ["market", "corp_name", "sector_code"])
@@ -104,7 +102,7 @@ def new_stock_codes(
     resolved = cand.join(market_ids, "market").join(_sector_ids(sectors), "sector_code").join(
         corp_ids, ["corp_name", "sector"]
     )
-    numbered = number_in_order(resolved, ["first"], start, small=small)
+    numbered = number_in_order(resolved, ["first"], start)
     return _described(
         numbered, ["id", F.col("market_id").alias("market"), F.col("stock_code").alias("code"), "corporation"]
     )
@@ -136,11 +134,11 @@ def line_report_keys(staging: DataFrame, corporations: DataFrame, report_types:
 
 
 def new_reports(
-    line_keys: DataFrame, stored: DataFrame, start: Column | int, small: bool | None = None
+    line_keys: DataFrame, stored: DataFrame, start: Column | int
 ) -> DataFrame:
     cand = line_keys.select(*REPORT_KEY, "first")
     new = join_null_safe(cand, stored.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    numbered = number_in_order(new, ["first"], start, small=small)
+    numbered = number_in_order(new, ["first"], start)
     return _described(numbered, ["id", "quarter", "year", "corporation", "report_type", "date"]).select(
         "id", "quarter", "year", "description", "corporation", "report_type", "date"
     )
@@ -151,7 +149,6 @@ def new_items(
     line_keys: DataFrame,
     reports: DataFrame,
     start: Column | int,
-    small: bool | None = None,
 ) -> DataFrame:
     """One item per staging line, tied to its report; ids follow arrival order.
 
@@ -162,7 +159,7 @@ def new_items(
     key_ids = join_null_safe(keys, ids, REPORT_KEY)
     key_ids = key_ids.select(*LINE_REPORT_KEY, "report")
     items = join_null_safe(staging, key_ids, LINE_REPORT_KEY)
-    numbered = number_lines(items, "arrival", start, small=small)
+    numbered = number_lines(items, "arrival", start)
     return numbered.select(
         "id",
         "currency",

@@ -9,23 +9,6 @@ from __future__ import annotations
 from ledgerloom.functions.text import MISSING_TOKENS, STRIP_CHARACTERS
 from ledgerloom.operators.quality import OLD_STORE_RULES
 
-_LISTING = """
-SELECT c.name AS corp_name, m.name AS market, r.year, r.quarter, rt.name AS statement_type, r.date,
-       ri.account_code, ri.account_name, ri.amount
-FROM old_report AS r
-JOIN old_report_item AS ri ON ri.report = r.id
-JOIN old_stock_code AS sc ON sc.corporation = r.corporation
-JOIN old_corporation AS c ON c.id = r.corporation
-JOIN old_market AS m ON sc.market = m.id
-JOIN old_sector AS st ON c.sector = st.id
-JOIN old_report_type AS rt ON rt.id = r.report_type
-"""
-
-# ILIKE folds case like the listing's pattern match; the labels are Hangul.
-STATEMENT_LINES_SQL = _LISTING + "WHERE rt.name ILIKE '%포괄손익%연결%' ORDER BY r.date"
-
-COMPANY_STATEMENT_LINES_SQL = _LISTING + "WHERE c.name = '세라도윤전자' ORDER BY r.date"
-
 SECTOR_MEMBERS_SQL = """
 SELECT s.name AS sector_name, c.name AS corp_name
 FROM old_corporation AS c JOIN old_sector AS s ON c.sector = s.id

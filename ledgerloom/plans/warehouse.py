@@ -5,6 +5,7 @@ Layout under ``root``::
     <table>/load_id=<token>/part-*.parquet          market ... report
     report_item/year=<y>/load_id=<token>/part-*.parquet
     _loaded_files/load_id=<token>/part-*.parquet     source files a load read
+    _problem_lines/load_id=<token>/part-*.parquet    lines a load set aside, amounts it could not read
     _loads/load_id=<token>/part-0.parquet            commit marker of a load
 
 Every load writes its new rows under a fresh ``load_id`` token, dimensions first
@@ -24,18 +25,32 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.operators import normalize as N
-from ledgerloom.operators.ids import SINGLE_TASK_ROWS, arrival, number_in_order
-from ledgerloom.schema import DEFAULT_DIRECTORIES, REQUIRED_FIELDS, TABLE_SCHEMAS, TABLES
+from ledgerloom.functions.text import is_unreadable_amount
+from ledgerloom.operators.ids import arrival, number_in_order
+from ledgerloom.schema import DEFAULT_DIRECTORIES, FIELD_COLUMNS, REQUIRED_FIELDS, TABLE_SCHEMAS, TABLES
 from ledgerloom.session import list_dir
 from ledgerloom.sources.landing import archive_scan, clean_lines
 
 LOADS = "_loads"
 LOADED_FILES = "_loaded_files"
+PROBLEM_LINES = "_problem_lines"
+PROBLEM_LINES_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("batch_no", LongType()),
+        StructField("problem", StringType()),
+        StructField("text", StringType()),
+        StructField("load_id", StringType()),
+    ]
+)
+#: Partition of the empty file that keeps a table's columns and types while it has no rows.
+DEFINITION = "load_id=none"
 LOADED_FILES_SCHEMA = StructType([StructField("source_file", StringType()), StructField("load_id", StringType())])
 LOAD_SCHEMA = StructType(
     [
@@ -91,7 +106,8 @@ class Warehouse:
 
         The markers hold one row per load and table, so the result stays small.
         """
-        rows = self.load_record().groupBy("load_id", "name").agg(F.max("value").alias("m")).collect()
+        marks = self.load_record().where(F.col("kind").isin("commit", "max_id"))
+        rows = marks.groupBy("load_id", "name").agg(F.max("value").alias("m")).collect()
         loads = sorted({r["load_id"] for r in rows})
         top: dict[str, int] = {t: 0 for t in TABLES}
         for r in rows:
@@ -119,16 +135,33 @@ class Warehouse:
         cond = F.col("load_id").isin(*visible) if visible else F.lit(False)
         return files.where(cond).select("source_file")
 
-    def max_id(self, table: str) -> Column:
-        """Largest stored id of a table as a scalar Column (0 when empty)."""
-        rec = self.load_record().where((F.col("kind") == "max_id") & (F.col("name") == table))
-        return F.coalesce(rec.select(F.max("value")).scalar(), F.lit(0).cast("long"))
+    def problem_lines(self) -> DataFrame:
+        """Lines that finished loads set aside as short, and amounts they could not read."""
+        kept = self._read_raw(PROBLEM_LINES, PROBLEM_LINES_SCHEMA)
+        return kept.join(self.load_record().select("load_id").distinct(), "load_id", "left_semi").drop("load_id")
 
-    def max_ids(self) -> dict[str, int]:
-        """Largest stored id of every table, from the load record (one row per table)."""
-        rec = self.load_record().where(F.col("kind") == "max_id").groupBy("name").agg(F.max("value").alias("m"))
-        found = {r["name"]: r["m"] for r in rec.collect()}
-        return {t: int(found.get(t) or 0) for t in TABLES}
+    def history(self) -> DataFrame:
+        """One row per finished load that read files: its number, files, and rows added to each table."""
+        record = self.load_record()
+
+        def figure(kind: str, name: str) -> Column:
+            return F.coalesce(F.max(F.when((F.col("kind") == kind) & (F.col("name") == name), F.col("value"))), F.lit(0))
+
+        loads = record.groupBy("load_id").agg(
+            figure("commit", "sequence").alias("_sequence"),
+            figure("files", "files").alias("files"),
+            *[figure("rows", t).alias(f"{t}_rows") for t in TABLES],
+        )
+        # One row per load: the record stays small however much the loads hold.
+        number = F.row_number().over(Window.orderBy("_sequence")).cast("long")
+        return loads.where("files > 0").withColumn("load_id", number).drop("_sequence")
+
+    def register_views(self) -> None:
+        """Make each table readable by its name in SQL, with the columns its files define."""
+        committed = self.committed_loads()
+        for t in TABLES:
+            stored = self.spark.read.parquet(self.path(t))
+            stored.where(F.col("load_id").isin(*committed, "none")).drop("load_id").createOrReplaceTempView(t)
 
     def _append(self, table: str, rows: DataFrame, token: str) -> tuple[int, int | None]:
         """Append rows under the load's token; returns (rows written, largest id).
@@ -143,12 +176,16 @@ class Warehouse:
         metrics = seen.get
         return int(metrics["n"]), metrics["m"]
 
-    def _commit(self, token: str, files: DataFrame, written: dict[str, tuple[int, int | None]]) -> None:
+    def _commit(
+        self, token: str, files: DataFrame, written: dict[str, tuple[int, int | None]], n_files: int = 0, earlier: int = 0
+    ) -> None:
         """Record the load's files, then write its marker as one file so it appears atomically."""
         files.select("source_file").withColumn("load_id", F.lit(token)).write.mode("append").partitionBy(
             "load_id"
         ).parquet(self.path(LOADED_FILES))
-        marks = [("commit", None, None)] + [("max_id", t, int(m)) for t, (_, m) in written.items() if m is not None]
+        marks = [("commit", "sequence", earlier + 1), ("files", "files", n_files)]
+        marks += [("max_id", t, int(m)) for t, (_, m) in written.items() if m is not None]
+        marks += [("rows", t, n) for t, (n, _) in written.items()]
         marker = self.spark.createDataFrame(marks, "kind string, name string, value bigint").withColumn(
             "load_id", F.lit(token)
         )
@@ -156,11 +193,16 @@ class Warehouse:
 
     # ------------------------------------------------------------- lifecycle
     def create(self) -> None:
-        """Create the seven tables and the load record if absent, empty, with their schemas."""
-        for t in (*TABLES, LOADS, LOADED_FILES):
-            schema = {LOADS: LOAD_SCHEMA, LOADED_FILES: LOADED_FILES_SCHEMA}.get(t) or _stored_schema(t)
-            parts = ["load_id"] if t in (LOADS, LOADED_FILES) else _partition_columns(t)
-            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(self.path(t))
+        """Create the tables that are absent, empty, and make all seven readable by name in SQL.
+
+        A file without rows keeps each table's columns and types in the table itself.
+        """
+        for t in TABLES:
+            if not self._has_data(t):
+                columns = [f for f in TABLE_SCHEMAS[t].fields if f.name not in _partition_columns(t)]
+                folder = f"year=0/{DEFINITION}" if "year" in _partition_columns(t) else DEFINITION
+                self.spark.createDataFrame([], StructType(columns)).write.parquet(f"{self.path(t)}/{folder}")
+        self.register_views()
 
     def truncate(self) -> DataFrame:
         """Delete every row, facts before dimensions, keeping the table schemas.
@@ -180,6 +222,10 @@ class Warehouse:
         self.spark.createDataFrame([], LOADED_FILES_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
             "load_id"
         ).parquet(self.path(LOADED_FILES))
+        self.spark.createDataFrame([], PROBLEM_LINES_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
+            "load_id"
+        ).parquet(self.path(PROBLEM_LINES))
+        self.create()
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
@@ -192,7 +238,7 @@ class Warehouse:
         names = [t for t in TABLES if t in tables]
         written = {t: self._append(t, tables[t], token) for t in names}
         empty_files = self.spark.createDataFrame([], "source_file string")
-        self._commit(token, files if files is not None else empty_files, written)
+        self._commit(token, files if files is not None else empty_files, written, earlier=len(self.committed_loads()))
         return self.spark.createDataFrame([(t, written[t][0]) for t in names], "table_name string, rows_added bigint")
 
     # ------------------------------------------------------------------ loads
@@ -229,10 +275,8 @@ class Warehouse:
                 return spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
             if summary["bad"] is not None:
                 raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
-            todo = number_in_order(
-                chosen, ["batch_no", "dir_rank", "source_file"], 0, "file_seq", small=n_files <= SINGLE_TASK_ROWS
-            )
-            return self._ingest_files(todo, lines, committed, start, after_write)
+            todo = number_in_order(chosen, ["batch_no", "dir_rank", "source_file"], 0, "file_seq")
+            return self._ingest_files(todo, lines, committed, start, n_files, after_write)
         finally:
             chosen.unpersist()
 
@@ -256,14 +300,16 @@ class Warehouse:
         lines: DataFrame,
         committed: list[str],
         start: dict[str, int],
+        n_files: int,
         after_write: Callable[[str], None] | None = None,
     ) -> DataFrame:
         spark = self.spark
         raw = lines.join(todo.select("delivery_id", "source_file", "dir_rank", "year", "batch_no", "file_seq"), "delivery_id")
         staging = clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
-        staging = staging.drop("amount_text", "file_seq").persist(StorageLevel.MEMORY_AND_DISK)
+        unread = F.when(is_unreadable_amount("amount_text"), F.col("amount_text"))
+        staging = staging.withColumn("amount_text", unread).drop("file_seq").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            small = self._check_staging(staging) <= SINGLE_TASK_ROWS
+            n_lines = self._check_staging(staging)
         except LoadRefused:
             staging.unpersist()
             raise
@@ -286,28 +332,38 @@ class Warehouse:
                     return [f.result() for f in futures]
 
             markets, sectors, types = together(
-                ("market", N.new_markets(staging, stored["market"], start["market"], small)),
-                ("sector", N.new_sectors(staging, stored["sector"], start["sector"], small)),
-                ("report_type", N.new_report_types(staging, stored["report_type"], start["report_type"], small)),
+                ("market", N.new_markets(staging, stored["market"], start["market"])),
+                ("sector", N.new_sectors(staging, stored["sector"], start["sector"])),
+                ("report_type", N.new_report_types(staging, stored["report_type"], start["report_type"])),
             )
             corps = write(
-                "corporation", N.new_corporations(staging, sectors, stored["corporation"], start["corporation"], small)
+                "corporation", N.new_corporations(staging, sectors, stored["corporation"], start["corporation"])
             )
             line_keys = N.line_report_keys(staging, corps, types).persist(StorageLevel.MEMORY_AND_DISK)
             _, reports = together(
                 (
                     "stock_code",
-                    N.new_stock_codes(staging, markets, sectors, corps, stored["stock_code"], start["stock_code"], small),
+                    N.new_stock_codes(staging, markets, sectors, corps, stored["stock_code"], start["stock_code"]),
                 ),
-                ("report", N.new_reports(line_keys, stored["report"], start["report"], small)),
+                ("report", N.new_reports(line_keys, stored["report"], start["report"])),
             )
-            write("report_item", N.new_items(staging, line_keys, reports, start["report_item"], small))
+            write("report_item", N.new_items(staging, line_keys, reports, start["report_item"]))
             line_keys.unpersist()
-            self._commit(token, todo.select("source_file"), written)
+            if written["report_item"][0] != n_lines:
+                raise RuntimeError(f"{n_lines} lines were staged but {written['report_item'][0]} items written; nothing is committed")
+            self._write_problem_lines(raw, staging, token)
+            self._commit(token, todo.select("source_file"), written, n_files, len(committed))
         finally:
             staging.unpersist()
         return spark.createDataFrame([(t, written[t][0]) for t in TABLES], "table_name string, rows_added bigint")
 
+    def _write_problem_lines(self, raw: DataFrame, staging: DataFrame, token: str) -> None:
+        """Keep the load's short lines with their raw text, and its unreadable amounts."""
+        place = ["source_file", "line_no", "batch_no"]
+        short = raw.where(F.col("amount").isNull()).select(*place, F.lit("short_line").alias("problem"), F.concat_ws("\t", *FIELD_COLUMNS).alias("text"))
+        unread = staging.where(F.col("amount_text").isNotNull()).select(*place, F.lit("amount_reject").alias("problem"), F.col("amount_text").alias("text"))
+        short.union(unread).withColumn("load_id", F.lit(token)).write.mode("append").partitionBy("load_id").parquet(self.path(PROBLEM_LINES))
+
     def ingest_batches(self, files: DataFrame, lines: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTORIES) -> DataFrame:
         """One load per landing batch, in batch order; returns (batch_no, table_name, rows_added)."""
         batches = [r[0] for r in files.select("batch_no").distinct().orderBy("batch_no").collect()]

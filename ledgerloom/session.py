@@ -72,16 +72,3 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer partitions than cores.
-
-    Small inputs stored as one large row group would otherwise be cleaned by one or
-    two tasks. Inputs with at least as many splits as the cluster has cores, the
-    normal case for large tables, are returned unchanged, with no shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -11,7 +11,7 @@ warehouse (or its partial writes invisible) and loads exactly what is missing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,21 +44,45 @@ def _lines_of(batch: DataFrame, lines: DataFrame) -> DataFrame:
     return in_range.join(batch.select("delivery_id"), "delivery_id", "left_semi")
 
 
+WAITING = "_waiting"
+
+
+def _waiting(warehouse: Warehouse, before: int) -> DataFrame:
+    """Deliveries that earlier micro-batches met before any of their lines had landed."""
+    path = warehouse.path(WAITING)
+    if not any(n.startswith("batch_id=") for n in list_dir(warehouse.spark, path)):
+        return warehouse.spark.createDataFrame([], FILING_FILES_SCHEMA)
+    kept = warehouse.spark.read.parquet(path).where(F.col("batch_id") < before)
+    return kept.select(*FILING_FILES_SCHEMA.fieldNames()).distinct()
+
+
 def stream_ingest(
     deliveries: DataFrame,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     warehouse: Warehouse,
     checkpoint: str,
     directories: Sequence[str] = DEFAULT_DIRECTORIES,
     available_now: bool = True,
 ):
-    """Load each micro-batch of deliveries into ``warehouse``; returns the StreamingQuery."""
+    """Load each micro-batch of deliveries into ``warehouse``; returns the StreamingQuery.
+
+    ``read_lines`` opens the lines table; it is called for every micro-batch, so lines
+    that landed since the last one are seen. A delivery without any lines yet is not
+    recorded as loaded but waits, and every later micro-batch tries it again.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.limit(1).count():
-                warehouse.ingest(batch, _lines_of(batch, lines), directories)
+                late = _waiting(warehouse, batch_id)
+                lines = _lines_of(batch, read_lines()).unionByName(_lines_of(late, read_lines()))
+                both = batch.select(*FILING_FILES_SCHEMA.fieldNames()).unionByName(late)
+                landed = lines.select("delivery_id").distinct()
+                both.join(landed, "delivery_id", "left_anti").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy("batch_id").parquet(warehouse.path(WAITING))
+                warehouse.ingest(both.join(landed, "delivery_id", "left_semi"), lines, directories)
         finally:
             batch.unpersist()
 
@@ -69,7 +93,7 @@ def stream_ingest(
 
 def stream_quarantine_monitor(
     deliveries: DataFrame,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     output: str,
     checkpoint: str,
     directories: Sequence[str] = DEFAULT_DIRECTORIES,
@@ -81,7 +105,8 @@ def stream_quarantine_monitor(
     .txt name), is the lowest delivery_id of its source_file in the micro-batch, and
     its source_file was not seen in an earlier micro-batch. Seen files and counts are
     written under ``output`` partitioned by micro-batch id with dynamic overwrite, so
-    a replayed micro-batch replaces its own earlier output.
+    a replayed micro-batch replaces its own earlier output. ``read_lines`` opens the
+    lines table anew for every micro-batch; a delivery's lines land no later than it.
     """
     spark = deliveries.sparkSession
     seen_path = f"{output}/seen"
@@ -96,7 +121,7 @@ def stream_quarantine_monitor(
                 earlier = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("source_file")
                 first = first.join(earlier, "source_file", "left_anti")
             loaded = first.select("delivery_id", F.lit(True).alias("loaded"))
-            batch_lines = _lines_of(batch, lines).join(loaded, "delivery_id")
+            batch_lines = _lines_of(batch, read_lines()).join(loaded, "delivery_id")
             per_delivery = batch_lines.groupBy("delivery_id").agg(
                 F.count_if(F.col("amount").isNull()).alias("short_lines"),
                 F.count_if(is_unreadable_amount(clean_field("amount"))).alias("amount_rejects"),

@@ -13,28 +13,25 @@ from ledgerloom.operators.identity import company_identity_groups
 from ledgerloom.operators.ids import number_in_order, number_lines, running_offset
 
 
-def test_running_offset_paths_agree(spark):
+def test_running_offset_is_the_total_before_each_row(spark):
     rows = [(i, random.Random(i).randint(1, 9)) for i in range(500)]
     random.Random(7).shuffle(rows)
     df = spark.createDataFrame(rows, "k long, w long")
-    small = running_offset(df, ["k"], "w", 10, small=True).orderBy("k").collect()
-    big = running_offset(df, ["k"], "w", 10, small=False).orderBy("k").collect()
-    assert [r.offset for r in small] == [r.offset for r in big]
+    found = running_offset(df, ["k"], "w", 10).orderBy("k").collect()
     expected, acc = [], 10
     for k, w in sorted(rows):
         expected.append(acc)
         acc += w
-    assert [r.offset for r in big] == expected
+    assert [r.offset for r in found] == expected
 
 
 def test_number_lines_dense_in_arrival_order(spark):
     # Arrivals spread over several chunks, with a repeated line.
     arrivals = [(f << 32) | n for f in range(3) for n in range(1, 70000, 997)] + [5 << 32 | 1] * 2
     df = spark.createDataFrame([(a,) for a in arrivals], "arrival long")
-    for small in (True, False):
-        out = number_lines(df, "arrival", 100, small=small).orderBy("id").collect()
-        assert [r.id for r in out] == list(range(101, 101 + len(arrivals)))
-        assert [r.arrival for r in out] == sorted(arrivals)
+    out = number_lines(df, "arrival", 100).orderBy("id").collect()
+    assert [r.id for r in out] == list(range(101, 101 + len(arrivals)))
+    assert [r.arrival for r in out] == sorted(arrivals)
 
 
 def test_number_in_order_continues_start(spark):

@@ -36,8 +36,6 @@ CASES = [
     (jobs.account_code_catalog, AQ.ACCOUNT_CODE_CATALOG_SQL),
     (jobs.repeated_lines, AQ.REPEATED_LINES_SQL),
     (jobs.restated_lines, AQ.RESTATED_LINES_SQL),
-    (jobs.statement_lines, RQ.STATEMENT_LINES_SQL),
-    (jobs.company_statement_lines, RQ.COMPANY_STATEMENT_LINES_SQL),
     (jobs.sector_members, RQ.SECTOR_MEMBERS_SQL),
     (jobs.nullif_sentinel, RQ.NULLIF_SENTINEL_SQL),
     (jobs.check_references, RQ.CHECK_REFERENCES_SQL),

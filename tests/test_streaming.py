@@ -41,10 +41,10 @@ def test_stream_in_parts_with_restart_matches_batch_load(spark, small_dir):
     for i, part in enumerate(parts[:2]):
         _land(files.where(F.col("delivery_id").isin(part)), manifest, f"part{i}.parquet")
     stream = S.delivery_stream(spark, manifest, "*.parquet", files_per_trigger=1)
-    S.stream_ingest(stream, lines, wh, checkpoint).awaitTermination()
+    S.stream_ingest(stream, lambda: lines, wh, checkpoint).awaitTermination()
     _land(files.where(F.col("delivery_id").isin(parts[2])), manifest, "part2.parquet")
     stream = S.delivery_stream(spark, manifest, "*.parquet", files_per_trigger=1)
-    S.stream_ingest(stream, lines, wh, checkpoint).awaitTermination()
+    S.stream_ingest(stream, lambda: lines, wh, checkpoint).awaitTermination()
 
     batch = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     batch.ingest(files, lines)
@@ -57,7 +57,7 @@ def test_quarantine_monitor_counts(spark, small_dir):
     files, lines = read_landing(spark, small_dir)
     out = tempfile.mkdtemp(prefix="monitor-")
     stream = S.delivery_stream(spark, small_dir, "filing_files.parquet")
-    S.stream_quarantine_monitor(stream, lines, out, os.path.join(out, "_checkpoint")).awaitTermination()
+    S.stream_quarantine_monitor(stream, lambda: lines, out, os.path.join(out, "_checkpoint")).awaitTermination()
     got = {r.batch_no: r for r in S.monitor_totals(spark, out).collect()}
     from ledgerloom.sources.landing import file_load_report
 
