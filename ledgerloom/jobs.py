@@ -15,7 +15,7 @@ from ledgerloom.operators import companies as C
 from ledgerloom.operators import deliveries as D
 from ledgerloom.operators import quality as Q
 from ledgerloom.operators.identity import company_identity_groups as identity_groups
-from ledgerloom.operators.ids import arrival, number_in_order
+from ledgerloom.operators.ids import arrival, number_files
 from ledgerloom.operators.normalize import new_sectors
 from ledgerloom.plans import reports as R
 from ledgerloom.plans.migrate import migrate_into, old_store_tables, read_old_store
@@ -38,7 +38,7 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staging_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines = _landing(spark, data_dir)
-    scan = number_in_order(L.archive_scan(files), ["batch_no", "dir_rank", "source_file"], 0, "file_seq")
+    scan = number_files(L.archive_scan(files))
     raw = lines.join(scan, "delivery_id")
     return L.clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
 

@@ -6,11 +6,9 @@ encoded as a single bigint ``arrival = file_seq << 32 | line_no`` where file_seq
 numbers the load's files in order, so that "first line of a key" is a plain
 ``min(arrival)`` aggregate with map-side partial aggregation.
 
-Dense numbering is a prefix sum. ``running_offset`` computes it over ranges of the
-order (every row of range p precedes every row of p+1), with a prefix within each
-range and a tiny table of range totals whose size is bounded by the number of
-partitions. Nothing is collected to the driver and no window runs
-without a partition key over more than one row per partition.
+Dense numbering is a prefix sum in two steps: rows within a block of at most 2^16
+consecutive arrivals, and the sizes of the blocks before it. Nothing is collected to the
+driver, and no task sorts the rows themselves beyond a block.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import materialize
-
 LINE_BITS = 32
 CHUNK_BITS = 16
 
@@ -30,44 +26,38 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def running_offset(
     df: DataFrame,
     order: Sequence[Column | str],
     weight: Column | str | None = None,
     start: Column | int = 0,
     out: str = "offset",
+    bits: int = CHUNK_BITS,
 ) -> DataFrame:
     """Add ``out`` = start + total weight of the rows strictly before each row in order.
 
     With no weight every row weighs 1, so ``out + 1`` numbers the rows densely.
-    Ties in ``order`` are broken arbitrarily; pass a total order where it matters.
-    The rows are stored once, so the result is the same if tasks are retried. Quantiles
-    of the first order column, which must be a number, cut them into as many ranges as
-    there are shuffle partitions; equal values stay in one range.
+    ``order`` must be total, so that the result does not depend on how often it is
+    computed. Its first column is an integer; dropping its lower ``bits`` gives the block.
     """
     order_cols = _cols(order)
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    rows = materialize(df.withColumns({"_ro_w": w.cast("long"), "_ro_key": order_cols[0].cast("long")}))
-    parts = _partitions(df)
-    shares = F.array(*[F.lit(i / parts) for i in range(1, parts)] or [F.lit(0.0)])
-    cuts = rows.agg(F.percentile_approx("_ro_key", shares)).first()[0] or []
-    bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<bigint>")
-    tagged = rows.withColumn("_ro_part", F.size(F.filter(bounds, lambda cut: cut <= F.col("_ro_key"))))
-    within = Window.partitionBy("_ro_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_ro_local", F.coalesce(F.sum("_ro_w").over(within), F.lit(0)))
-    totals = tagged.groupBy("_ro_part").agg(F.sum("_ro_w").alias("_ro_total"))
-    # One row per range: the window below has at most spark.sql.shuffle.partitions rows.
-    before = Window.orderBy("_ro_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_ro_part", F.coalesce(F.sum("_ro_total").over(before), F.lit(0)).alias("_ro_base"))
+    key = F.coalesce(order_cols[0].cast("long"), F.lit(-(1 << 63)))
+    rows = df.withColumns({"_ro_w": w.cast("long"), "_ro_block": F.shiftright(key, bits)})
+
+    def before(sizes: str, window) -> Column:
+        return F.coalesce(F.sum(sizes).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # One row per block, at most one for each file and 2^16 lines of a load: two numbers each, summed in one window.
+    blocks = rows.groupBy("_ro_block").agg(F.sum("_ro_w").alias("_ro_n"))
+    base = blocks.select("_ro_block", before("_ro_n", Window.orderBy("_ro_block")).alias("_ro_base"))
+    in_block = before("_ro_w", Window.partitionBy("_ro_block").orderBy(*order_cols))
     return (
-        local.join(F.broadcast(offsets), "_ro_part")
-        .withColumn(out, (start_col + F.col("_ro_base") + F.col("_ro_local")).cast("long"))
-        .drop("_ro_w", "_ro_key", "_ro_part", "_ro_local", "_ro_base")
+        rows.withColumn("_ro_own", in_block)
+        .join(base, "_ro_block")
+        .withColumn(out, (start_col + F.col("_ro_base") + F.col("_ro_own")).cast("long"))
+        .drop("_ro_w", "_ro_block", "_ro_base", "_ro_own")
     )
 
 
@@ -76,12 +66,18 @@ def number_in_order(
     order: Sequence[Column | str],
     start: Column | int = 0,
     out: str = "id",
+    bits: int = CHUNK_BITS,
 ) -> DataFrame:
-    """Number rows start+1, start+2, ... in the given order."""
-    numbered = running_offset(df, order, None, start, "_offset")
+    """Number rows start+1, start+2, ... in the given order (see running_offset)."""
+    numbered = running_offset(df, order, None, start, "_offset", bits)
     return numbered.withColumn(out, (F.col("_offset") + 1).cast("long")).drop("_offset")
 
 
+def number_files(files: DataFrame, out: str = "file_seq") -> DataFrame:
+    """Number a load's files by landing batch, directory and path."""
+    return number_in_order(files, ["batch_no", "dir_rank", "source_file"], 0, out, bits=0)
+
+
 def arrival(file_seq: Column | str, line_no: Column | str) -> Column:
     """Encode (file position in load, line number) as one sortable bigint."""
     fs = F.col(file_seq) if isinstance(file_seq, str) else file_seq
@@ -89,30 +85,12 @@ def arrival(file_seq: Column | str, line_no: Column | str) -> Column:
     return F.shiftleft(fs.cast("long"), LINE_BITS).bitwiseOR(ln.cast("long"))
 
 
-def number_lines(
-    lines: DataFrame,
-    arrival_col: str = "arrival",
-    start: Column | int = 0,
-    out: str = "id",
-) -> DataFrame:
+def number_lines(lines: DataFrame, arrival_col: str = "arrival", start: Column | int = 0, out: str = "id") -> DataFrame:
     """Number every line start+1, ... in arrival order, without sorting all lines in one task.
 
-    Lines are cut into chunks of at most 2^16 consecutive arrivals. Chunk sizes form
-    a small table whose prefix sums give each chunk's first id; a window partitioned
-    by chunk numbers the lines inside it, so no task holds more than one chunk.
     Identical repeated lines get distinct consecutive ids.
     """
-    chunk = F.shiftright(F.col(arrival_col), CHUNK_BITS)
-    with_chunk = lines.withColumn("_chunk", chunk)
-    sizes = with_chunk.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    chunk_base = running_offset(sizes, ["_chunk"], "_n", start, "_base").select("_chunk", "_base")
-    in_chunk = Window.partitionBy("_chunk").orderBy(arrival_col)
-    return (
-        with_chunk.withColumn("_rn", F.row_number().over(in_chunk))
-        .join(chunk_base, "_chunk")
-        .withColumn(out, (F.col("_base") + F.col("_rn")).cast("long"))
-        .drop("_chunk", "_rn", "_base")
-    )
+    return number_in_order(lines, [arrival_col], start, out)
 
 
 def first_arrival(df: DataFrame, key: Sequence[str], arrival_col: str = "arrival", out: str = "first") -> DataFrame:

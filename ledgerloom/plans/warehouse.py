@@ -24,16 +24,15 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.operators import normalize as N
 from ledgerloom.functions.text import is_unreadable_amount
-from ledgerloom.operators.ids import arrival, number_in_order
+from ledgerloom.operators.ids import arrival, number_files
 from ledgerloom.schema import DEFAULT_DIRECTORIES, FIELD_COLUMNS, REQUIRED_FIELDS, TABLE_SCHEMAS, TABLES
-from ledgerloom.session import list_dir
+from ledgerloom.session import list_dir, stored
 from ledgerloom.sources.landing import archive_scan, clean_lines
 
 LOADS = "_loads"
@@ -160,8 +159,8 @@ class Warehouse:
         """Make each table readable by its name in SQL, with the columns its files define."""
         committed = self.committed_loads()
         for t in TABLES:
-            stored = self.spark.read.parquet(self.path(t))
-            stored.where(F.col("load_id").isin(*committed, "none")).drop("load_id").createOrReplaceTempView(t)
+            rows = self.spark.read.parquet(self.path(t))
+            rows.where(F.col("load_id").isin(*committed, "none")).drop("load_id").createOrReplaceTempView(t)
 
     def _append(self, table: str, rows: DataFrame, token: str) -> tuple[int, int | None]:
         """Append rows under the load's token; returns (rows written, largest id).
@@ -262,23 +261,18 @@ class Warehouse:
         if deliveries is not None:
             scan = scan.join(deliveries.select("delivery_id").distinct(), "delivery_id", "left_semi")
         committed, start = self.state()
-        chosen = scan.join(self.loaded_files(committed), "source_file", "left_anti").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            summary = chosen.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.first(F.when(F.col("year").isNull(), F.col("source_file")), ignorenulls=True).alias("bad"),
-            ).first()
-            n_files = summary["n"]
-            if n_files == 0:
-                return spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
-            if summary["bad"] is not None:
-                raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
-            todo = number_in_order(chosen, ["batch_no", "dir_rank", "source_file"], 0, "file_seq")
-            return self._ingest_files(todo, lines, committed, start, n_files, after_write)
-        finally:
-            chosen.unpersist()
+        # What a load reads is stored once in the shared folder: lost executors cost no rework, and plans stay small.
+        todo = stored(number_files(scan.join(self.loaded_files(committed), "source_file", "left_anti")), "load-files")
+        summary = todo.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.first(F.when(F.col("year").isNull(), F.col("source_file")), ignorenulls=True).alias("bad"),
+        ).first()
+        n_files = summary["n"]
+        if n_files == 0:
+            return spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
+        if summary["bad"] is not None:
+            raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
+        return self._ingest_files(todo, lines, committed, start, n_files, after_write)
 
     @staticmethod
     def _check_staging(staging: DataFrame) -> int:
@@ -307,54 +301,46 @@ class Warehouse:
         raw = lines.join(todo.select("delivery_id", "source_file", "dir_rank", "year", "batch_no", "file_seq"), "delivery_id")
         staging = clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
         unread = F.when(is_unreadable_amount("amount_text"), F.col("amount_text"))
-        staging = staging.withColumn("amount_text", unread).drop("file_seq").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n_lines = self._check_staging(staging)
-        except LoadRefused:
-            staging.unpersist()
-            raise
+        staging = stored(staging.withColumn("amount_text", unread).drop("file_seq"), "load-staging")
+        n_lines = self._check_staging(staging)
         token = uuid.uuid4().hex
-        try:
-            stored = {t: self.read(t, committed=committed) for t in TABLES}
-
-            written: dict[str, tuple[int, int | None]] = {}
-
-            def write(table: str, rows: DataFrame) -> DataFrame:
-                written[table] = self._append(table, rows, token)
-                if after_write is not None:
-                    after_write(table)
-                return self.read(table, pending=token, committed=committed)
-
-            def together(*steps):
-                """Run independent table writes as concurrent Spark jobs, in table order."""
-                with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-                    futures = [pool.submit(write, t, rows) for t, rows in steps]
-                    return [f.result() for f in futures]
-
-            markets, sectors, types = together(
-                ("market", N.new_markets(staging, stored["market"], start["market"])),
-                ("sector", N.new_sectors(staging, stored["sector"], start["sector"])),
-                ("report_type", N.new_report_types(staging, stored["report_type"], start["report_type"])),
-            )
-            corps = write(
-                "corporation", N.new_corporations(staging, sectors, stored["corporation"], start["corporation"])
-            )
-            line_keys = N.line_report_keys(staging, corps, types).persist(StorageLevel.MEMORY_AND_DISK)
-            _, reports = together(
-                (
-                    "stock_code",
-                    N.new_stock_codes(staging, markets, sectors, corps, stored["stock_code"], start["stock_code"]),
-                ),
-                ("report", N.new_reports(line_keys, stored["report"], start["report"])),
-            )
-            write("report_item", N.new_items(staging, line_keys, reports, start["report_item"]))
-            line_keys.unpersist()
-            if written["report_item"][0] != n_lines:
-                raise RuntimeError(f"{n_lines} lines were staged but {written['report_item'][0]} items written; nothing is committed")
-            self._write_problem_lines(raw, staging, token)
-            self._commit(token, todo.select("source_file"), written, n_files, len(committed))
-        finally:
-            staging.unpersist()
+        present = {t: self.read(t, committed=committed) for t in TABLES}
+
+        written: dict[str, tuple[int, int | None]] = {}
+
+        def write(table: str, rows: DataFrame) -> DataFrame:
+            written[table] = self._append(table, rows, token)
+            if after_write is not None:
+                after_write(table)
+            return self.read(table, pending=token, committed=committed)
+
+        def together(*steps):
+            """Run independent table writes as concurrent Spark jobs, in table order."""
+            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                futures = [pool.submit(write, t, rows) for t, rows in steps]
+                return [f.result() for f in futures]
+
+        markets, sectors, types = together(
+            ("market", N.new_markets(staging, present["market"], start["market"])),
+            ("sector", N.new_sectors(staging, present["sector"], start["sector"])),
+            ("report_type", N.new_report_types(staging, present["report_type"], start["report_type"])),
+        )
+        corps = write(
+            "corporation", N.new_corporations(staging, sectors, present["corporation"], start["corporation"])
+        )
+        line_keys = stored(N.line_report_keys(staging, corps, types), "load-keys")
+        _, reports = together(
+            (
+                "stock_code",
+                N.new_stock_codes(staging, markets, sectors, corps, present["stock_code"], start["stock_code"]),
+            ),
+            ("report", N.new_reports(line_keys, present["report"], start["report"])),
+        )
+        write("report_item", N.new_items(staging, line_keys, reports, start["report_item"]))
+        if written["report_item"][0] != n_lines:
+            raise RuntimeError(f"{n_lines} lines were staged but {written['report_item'][0]} items written; nothing is committed")
+        self._write_problem_lines(raw, staging, token)
+        self._commit(token, todo.select("source_file"), written, n_files, len(committed))
         return spark.createDataFrame([(t, written[t][0]) for t in TABLES], "table_name string, rows_added bigint")
 
     def _write_problem_lines(self, raw: DataFrame, staging: DataFrame, token: str) -> None:
