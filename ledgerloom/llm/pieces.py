@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_WORDS = 300_000
+#: Words a worker remembers twice over: those met lately, and those met before them.
+REMEMBERED_WORDS = 60_000
 REMEMBERED_LENGTH = 64
 
 
@@ -37,6 +38,7 @@ class PieceModel:
         ids = range(library.get_piece_size())
         self.text = [library.id_to_piece(i) for i in ids]
         self.byte_ids = {int(self.text[i][3:5], 16): i for i in ids if library.is_byte(i)}
+        self.byte_range = frozenset(self.byte_ids.values())
         self.ids = {
             self.text[i]: i
             for i in ids
@@ -52,7 +54,7 @@ class PieceModel:
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) == 1 or self._plain(piece) == [piece]:
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         single = {c for p in self.ids for c in p}
         if not single <= self.ids.keys():
@@ -61,8 +63,9 @@ class PieceModel:
         # Characters outside the vocabulary stand alone; line ends are the usual ones.
         breaks = "".join(c for c in "\n\t\r" if c not in single)
         self.words = re.compile(f"{SPACE}*[^{SPACE}{re.escape(breaks)}]+|{SPACE}+|[{re.escape(breaks)}]" if breaks else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.beside = lru_cache(maxsize=1_000_000)(self._beside)
+        self.beside = lru_cache(maxsize=500_000)(self._beside)
         self.memory: dict[str, tuple[str, int, str]] = {}
+        self.older: dict[str, tuple[str, int, str]] = {}
 
     def _plain(self, word: str) -> list[str]:
         """Merge the best pair (the leftmost of equals) until none is left; for short strings."""
@@ -81,10 +84,12 @@ class PieceModel:
     def encode_word(self, word: str) -> list[int]:
         """Ids of a word. Characters without a piece become their UTF-8 bytes."""
         last: list[str | None] = [None] * len(word)
-        for end, piece in self.automaton.iter(word):
-            start = end - len(piece)
-            if last[end] is None and (start < 0 or last[start] is None or self.beside(last[start], piece)):
-                last[end] = piece
+        beside = self.beside
+        for end, (piece, size) in self.automaton.iter(word):
+            if last[end] is None:
+                before = last[end - size] if end >= size else None
+                if before is None or beside(before, piece):
+                    last[end] = piece
         ids: list[int] = []
         end = len(word) - 1
         while end >= 0:
@@ -99,6 +104,8 @@ class PieceModel:
 
     def decode_ids(self, ids: list[int]) -> str:
         """Text of ids of whole words, spaces included."""
+        if self.byte_range.isdisjoint(ids):
+            return "".join([self.text[i] for i in ids]).replace(SPACE, " ")
         out = bytearray()
         for i in ids:
             piece = self.text[i]
@@ -106,10 +113,13 @@ class PieceModel:
         return out.decode("utf-8", "replace").replace(SPACE, " ")
 
     def _word(self, word: str) -> tuple[str, int, str]:
-        ids = self.encode_word(word)
-        entry = (",".join(map(str, ids)), len(ids), self.decode_ids(ids))
+        entry = self.older.get(word)
+        if entry is None:
+            ids = self.encode_word(word)
+            entry = (",".join(map(str, ids)), len(ids), self.decode_ids(ids))
         if len(word) <= REMEMBERED_LENGTH:
             if len(self.memory) >= REMEMBERED_WORDS:
+                self.older = dict(self.memory)
                 self.memory.clear()
             self.memory[word] = entry
         return entry
