@@ -69,14 +69,17 @@ class PieceModel:
 
     def _plain(self, word: str) -> list[str]:
         """Merge the best pair (the leftmost of equals) until none is left; for short strings."""
-        pieces = list(word)
-        while True:
-            scores = [self.score.get(a + b) for a, b in zip(pieces, pieces[1:])]
-            best = max((s for s in scores if s is not None), default=None)
-            if best is None:
-                return pieces
+        pieces, none = list(word), float("-inf")
+        scores = [self.score.get(a + b, none) for a, b in zip(pieces, pieces[1:])]
+        while scores and (best := max(scores)) > none:
             at = scores.index(best)
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+            del scores[at]
+            # Only the pairs on either side of the merged piece have changed.
+            for i in (at - 1, at):
+                if 0 <= i < len(scores):
+                    scores[i] = self.score.get(pieces[i] + pieces[i + 1], none)
+        return pieces
 
     def _beside(self, left: str, right: str) -> bool:
         return self._plain(left + right) == [left, right]
