@@ -28,6 +28,8 @@ SPACE = "▁"
 #: Words a worker remembers twice over: those met lately, and those met before them.
 REMEMBERED_WORDS = 60_000
 REMEMBERED_LENGTH = 64
+#: Pairs of pieces a worker remembers as standing beside each other or not.
+REMEMBERED_PAIRS = 500_000
 
 
 class PieceModel:
@@ -54,7 +56,7 @@ class PieceModel:
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) == 1 or self._plain(piece) == [piece]:
-                self.automaton.add_word(piece, (piece, len(piece)))
+                self.automaton.add_word(piece, (piece, len(piece), {}))
         self.automaton.make_automaton()
         single = {c for p in self.ids for c in p}
         if not single <= self.ids.keys():
@@ -63,7 +65,8 @@ class PieceModel:
         # Characters outside the vocabulary stand alone; line ends are the usual ones.
         breaks = "".join(c for c in "\n\t\r" if c not in single)
         self.words = re.compile(f"{SPACE}*[^{SPACE}{re.escape(breaks)}]+|{SPACE}+|[{re.escape(breaks)}]" if breaks else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.beside = lru_cache(maxsize=500_000)(self._beside)
+        self.number = [str(i) for i in ids]
+        self.tested: list[dict[str, bool]] = []
         self.memory: dict[str, tuple[str, int, str]] = {}
         self.older: dict[str, tuple[str, int, str]] = {}
 
@@ -81,18 +84,29 @@ class PieceModel:
                     scores[i] = self.score.get(pieces[i] + pieces[i + 1], none)
         return pieces
 
-    def _beside(self, left: str, right: str) -> bool:
-        return self._plain(left + right) == [left, right]
+    def _beside(self, left: str, right: str, known: dict[str, bool]) -> bool:
+        """Whether the pair encodes to itself; kept in ``known``, the answers for ``right``."""
+        if len(self.tested) >= REMEMBERED_PAIRS:
+            for answers in self.tested:
+                answers.clear()
+            self.tested.clear()
+        self.tested.append(known)
+        fits = known[left] = self._plain(left + right) == [left, right]
+        return fits
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a word. Characters without a piece become their UTF-8 bytes."""
-        last: list[str | None] = [None] * len(word)
-        beside = self.beside
-        for end, (piece, size) in self.automaton.iter(word):
+        # The entry past the end stays empty: it is what index -1, before the first character, reads.
+        last: list[str | None] = [None] * (len(word) + 1)
+        for end, (piece, size, known) in self.automaton.iter(word):
             if last[end] is None:
-                before = last[end - size] if end >= size else None
-                if before is None or beside(before, piece):
+                before = last[end - size]
+                if before is None:
                     last[end] = piece
+                else:
+                    fits = known.get(before)
+                    if fits or (fits is None and self._beside(before, piece, known)):
+                        last[end] = piece
         ids: list[int] = []
         end = len(word) - 1
         while end >= 0:
@@ -119,7 +133,7 @@ class PieceModel:
         entry = self.older.get(word)
         if entry is None:
             ids = self.encode_word(word)
-            entry = (",".join(map(str, ids)), len(ids), self.decode_ids(ids))
+            entry = (",".join([self.number[i] for i in ids]), len(ids), self.decode_ids(ids))
         if len(word) <= REMEMBERED_LENGTH:
             if len(self.memory) >= REMEMBERED_WORDS:
                 self.older = dict(self.memory)
