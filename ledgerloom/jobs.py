@@ -182,6 +182,11 @@ def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.column_values(_staging(spark, data_dir))
 
 
+def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's main annual figures side by side, with debt ratio, margin and return on equity."""
+    return A.financial_ratios(_staging_in_arrival_order(spark, data_dir))
+
+
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(_staging(spark, data_dir))
 

@@ -9,11 +9,14 @@ lines is combined on each executor before anything is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.normalize import join_null_safe
 from ledgerloom.schema import AMOUNT_TYPE, ANNUAL_REPORT, REPORT_KINDS, REVENUE_ACCOUNT
+from ledgerloom.sources.landing import top_directory
 
 REPORT_GROUP = ("corp_name", "report_kind", "year", "statement_type", "period_end")
 
@@ -288,9 +291,57 @@ def repeated_lines(staging: DataFrame) -> DataFrame:
     return grouped.where(F.col("copies") >= 2)
 
 
+def _period_year() -> Column:
+    head = F.substring("period_end", 1, 4)
+    return F.when(head.rlike(r"\A[0-9]{4}\z"), head.cast("int"))
+
+
 def restated_lines(staging: DataFrame) -> DataFrame:
     """Lines whose closing date lies in a year before their file's business year."""
-    head = F.substring("period_end", 1, 4)
-    period_year = F.when(head.rlike(r"\A[0-9]{4}\z"), head.cast("int"))
-    with_year = staging.select("source_file", "line_no", "year", period_year.alias("period_year"))
+    with_year = staging.select("source_file", "line_no", "year", _period_year().alias("period_year"))
     return with_year.where(F.col("period_year") < F.col("year"))
+
+
+BALANCE_SHEET = ("재무상태표", "재무상태표-연결")
+INCOME_STATEMENTS = ("손익계산서", "손익계산서-연결", "포괄손익계산서", "포괄손익계산서-연결")
+# Main annual figures: the account label and the statement directories that state it.
+MAIN_FIGURES = {
+    "assets": ("자산총계", BALANCE_SHEET),
+    "liabilities": ("부채총계", BALANCE_SHEET),
+    "equity": ("자본총계", BALANCE_SHEET),
+    "revenue": (REVENUE_ACCOUNT, INCOME_STATEMENTS),
+    "operating_income": ("영업이익", INCOME_STATEMENTS),
+    "net_income": ("당기순이익", INCOME_STATEMENTS),
+}
+
+
+def financial_ratios(staging: DataFrame) -> DataFrame:
+    """Main annual figures in won per listing code, year and basis, with three ratios of them.
+
+    ``staging`` needs the column arrival: of several lines that state a figure, the first
+    to arrive counts, so repeated lines never add up. Lines for an earlier year are left
+    out. A ratio is NULL when a part is missing or its divisor is 0.
+    """
+    earlier = F.coalesce(_period_year() < F.col("year"), F.lit(False))
+    annual = staging.where(
+        (F.col("report_kind") == ANNUAL_REPORT) & (F.col("currency") == "KRW") & F.col("amount").isNotNull() & ~earlier
+    )
+    states = {
+        figure: (F.col("account_name") == label) & top_directory().isin(*directories)
+        for figure, (label, directories) in MAIN_FIGURES.items()
+    }
+    stated = annual.where(reduce(lambda x, y: x | y, states.values()))
+    consolidated = top_directory().endswith("-연결").alias("consolidated")
+    figures = stated.groupBy("stock_code", "year", consolidated).agg(
+        *[F.min_by("amount", F.when(here, F.col("arrival"))).alias(figure) for figure, here in states.items()]
+    )
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) != 0, F.col(part).cast("double") / F.col(whole).cast("double"))
+
+    return figures.select(
+        "*",
+        ratio("liabilities", "equity").alias("debt_ratio"),
+        ratio("operating_income", "revenue").alias("operating_margin"),
+        ratio("net_income", "equity").alias("return_on_equity"),
+    )

@@ -266,13 +266,17 @@ class Warehouse:
         summary = todo.agg(
             F.count(F.lit(1)).alias("n"),
             F.first(F.when(F.col("year").isNull(), F.col("source_file")), ignorenulls=True).alias("bad"),
+            F.min("delivery_id").alias("first"),
+            F.max("delivery_id").alias("last"),
         ).first()
         n_files = summary["n"]
         if n_files == 0:
             return spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
         if summary["bad"] is not None:
             raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
-        return self._ingest_files(todo, lines, committed, start, n_files, after_write)
+        # A load of a few deliveries skips the parts of the lines table that hold none of them.
+        near = lines.where(F.col("delivery_id").between(summary["first"], summary["last"]))
+        return self._ingest_files(todo, near, committed, start, n_files, after_write)
 
     @staticmethod
     def _check_staging(staging: DataFrame) -> int:

@@ -157,27 +157,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 }
 TABLES = tuple(TABLE_SCHEMAS)
 
-# Natural key of each table; a stored key keeps its row and id forever.
-NATURAL_KEYS: dict[str, tuple[str, ...]] = {
-    "market": ("name",),
-    "sector": ("code",),
-    "report_type": ("name",),
-    "corporation": ("name", "sector"),
-    "stock_code": ("code",),
-    "report": ("quarter", "year", "corporation", "report_type", "date"),
-    "report_item": ("source_file", "line_no"),
-}
-
-# Foreign keys as (child table, column, parent table).
-FOREIGN_KEYS = (
-    ("corporation", "sector", "sector"),
-    ("stock_code", "market", "market"),
-    ("stock_code", "corporation", "corporation"),
-    ("report", "corporation", "corporation"),
-    ("report", "report_type", "report_type"),
-    ("report_item", "report", "report"),
-)
-
 # Tables of the old row-by-row store, as exported (text where it stored text).
 OLD_TABLE_SCHEMAS: dict[str, StructType] = {
     "old_market": TABLE_SCHEMAS["market"],
@@ -208,6 +187,3 @@ OLD_TABLE_SCHEMAS: dict[str, StructType] = {
         ]
     ),
 }
-
-COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows_added", LongType())])
-ROW_COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])

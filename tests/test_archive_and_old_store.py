@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.migrate import migrate_into, read_old_store
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.schema import TABLES
-from ledgerloom.sources.archive_files import read_archive
+from ledgerloom.sources.archive_files import archive_tables, read_archive
 from ledgerloom.sources.landing import read_landing, staging_rows
 
 HEADER = "\t".join(f"h{i}" for i in range(13))
@@ -49,6 +49,25 @@ def test_archive_without_listed_directories_is_empty(spark):
     assert staging.count() == 0 and quarantine.count() == 0
 
 
+def test_load_of_a_folder_keeps_odd_lines_and_takes_new_files_alone(spark):
+    # Company and code values are made up for the test.
+    root = tempfile.mkdtemp(prefix="archive-")
+    row = "\t".join(["손익계산서", "[000001]", "회\r사", "M", "100", "업종", "12", "2021-12-31", "사업보고서", "KRW", "a", "b", "1,000"])
+    _write(root, "손익계산서/2021_사업보고서 (1)+a_02.txt", [row, "", row])
+    _write(root, "손익계산서/2021_사업보고서_03.txt", [])
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    added = {r.table_name: r.rows_added for r in wh.ingest(*archive_tables(spark, root)).collect()}
+    assert added == {**dict.fromkeys(TABLES, 1), "report_item": 2}
+    assert sorted(r.line_no for r in wh.read("report_item").collect()) == [1, 3]
+    assert [r.name for r in wh.read("corporation").collect()] == ["회\r사"]
+    assert [(r.line_no, r.problem, r.text) for r in wh.problem_lines().collect()] == [(2, "short_line", "")]
+    assert wh.loaded_files().count() == 2
+    assert {r.rows_added for r in wh.ingest(*archive_tables(spark, root)).collect()} == {0}
+    _write(root, "손익계산서/2022_사업보고서_02.txt", [row])
+    later = {r.table_name: r.rows_added for r in wh.ingest(*archive_tables(spark, root)).collect()}
+    assert (later["report_item"], later["report"], later["market"]) == (1, 1, 0)
+
+
 def test_ingest_onto_old_store_keeps_stored_rows(spark, small_dir):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     migrate_into(wh, read_old_store(spark, small_dir))

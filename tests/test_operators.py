@@ -135,3 +135,33 @@ def test_rankings_and_totals_reduce_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in top and "Partial" in top
     totals = jobs.report_totals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in totals and "partial_count" in totals
+
+
+def test_financial_ratios_take_the_first_figure_and_guard_the_divisor(spark):
+    # Codes and amounts are made up for the test.
+    def line(directory, code, account, amount, arrival, **other):
+        given = {"report_kind": "사업보고서", "currency": "KRW", "period_end": "2021-12-31"} | other
+        return (f"{directory}/2021_a.txt", 2021, code, account, amount, arrival, *given.values())
+
+    rows = [
+        line("재무상태표", "000001", "부채총계", 50, 2),
+        line("재무상태표", "000001", "부채총계", 70, 1),
+        line("재무상태표", "000001", "자본총계", 140, 3),
+        line("재무상태표", "000001", "부채총계", 9, 0, period_end="2020-12-31"),
+        line("재무상태표", "000001", "부채총계", 9, 0, currency="USD"),
+        line("현금흐름표", "000001", "당기순이익", 9, 0),
+        line("손익계산서", "000001", "당기순이익", None, 0),
+        line("포괄손익계산서", "000001", "당기순이익", 14, 4),
+        line("손익계산서-연결", None, "매출액", 0, 5),
+        line("손익계산서-연결", None, "영업이익", 3, 6),
+        line("재무상태표", "000002", "현금", 3, 7),
+    ]
+    schema = (
+        "source_file string, year int, stock_code string, account_name string, amount long, arrival long, "
+        "report_kind string, currency string, period_end string"
+    )
+    found = {(r.stock_code, r.year, r.consolidated): tuple(r)[3:] for r in A.financial_ratios(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {
+        ("000001", 2021, False): (None, 70, 140, None, None, 14, 0.5, None, 0.1),
+        (None, 2021, True): (None, None, None, 0, 3, None, None, None, None),
+    }
