@@ -3,30 +3,31 @@
 Pages of one host come from one template. Their element trees are aligned by simple tree
 matching: two trees match if their roots do, and their children are matched in order so
 that as many elements as possible find a partner. Folding all pages of a host into one
-tree this way gives its wrapper. An element whose text was the same on every page is part
-of the template; one whose text varied is a slot for content.
+tree this way gives its wrapper. Text that an element had on every page is part of the
+template; text that varied fills a slot for content.
 
 Every task folds its own pages first, so only one small tree a host and task is moved,
 whatever share of the pages a host has. Pages themselves never move.
 
-The article element (or main element) of a page, where there is one, bounds the text.
-Menus, forms, notices, adverts, comments and the like are left out by tag and name
-everywhere; the wrapper decides about everything outside an article.
+The wrapper chooses the text of every page. What it chose is then checked by tag and name:
+menus, forms, notices, adverts, comments and the like are left out even where they vary, and
+so is what stands outside the article element (or main element), where a page has one.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.page_tree import Page, read_page
+from ledgerloom.llm.page_tree import Block, Page, read_page
 from ledgerloom.session import stored
 
 LEFT_OUT_TAGS = frozenset("nav aside footer form button dialog menu label".split())
@@ -36,39 +37,45 @@ LEFT_OUT_NAMES = re.compile(
 )
 MAIN_NAMES = re.compile(r"(?:^|\s)(?:main|articlebody)(?:$|\s)")
 
+#: Levels of elements that are told apart.
+DEEPEST = 100
+#: Samples of a page's text, to tell pages apart.
+SAMPLES = 16
+VARIED = -1
+
 Tree = tuple  # (tag, (child trees...)); equal neighbours are one
 
 
-def outline(page: Page) -> tuple[Tree, list[int], list[str]]:
-    """The page's block elements as a tree, the tree position of each element, and the text at each position."""
+def outline(page: Page) -> tuple[Tree, list[int]]:
+    """The page's elements as a tree, and the tree position of each element.
+
+    What is nested deeper than DEEPEST has the position of the element around it.
+    """
     children: dict[int, list[int]] = {}
-    for element, parent in enumerate(page.parents):
-        children.setdefault(parent, []).append(element)
+    depth = [0] * len(page.tags)
+    for element, parent in enumerate(page.parents[1:], 1):
+        depth[element] = depth[parent] + 1
+        if depth[element] <= DEEPEST:
+            children.setdefault(parent, []).append(element)
 
     trees: list[Tree] = [()] * len(page.tags)
     for element in range(len(page.tags) - 1, -1, -1):
         below = [trees[c] for c in children.get(element, ())]
         trees[element] = (page.tags[element], tuple(t for i, t in enumerate(below) if i == 0 or t != below[i - 1]))
-    place, size = [0] * len(page.tags), [0]
-
-    def number(element: int, at: int) -> None:
-        stack = [(element, at)]
-        while stack:
-            element, at = stack.pop()
-            place[element] = at
-            size[0] = max(size[0], at + 1)
-            here, before = at + 1, None
-            for child in children.get(element, ()):
-                if before is not None and trees[child] != before:
-                    here += count(before)
-                stack.append((child, here))
-                before = trees[child]
-
-    number(0, 0)
-    texts = [""] * count(trees[0])
-    for block in page.blocks:
-        texts[place[block.element]] += block.text + "\n"
-    return trees[0], place, texts
+    place, stack = [0] * len(page.tags), [(0, 0)]
+    while stack:
+        element, at = stack.pop()
+        place[element] = at
+        here, before = at + 1, None
+        for child in children.get(element, ()):
+            if before is not None and trees[child] != before:
+                here += count(before)
+            stack.append((child, here))
+            before = trees[child]
+    for element, parent in enumerate(page.parents):
+        if depth[element] > DEEPEST:
+            place[element] = place[parent]
+    return trees[0], place
 
 
 @lru_cache(maxsize=100_000)
@@ -134,38 +141,78 @@ def _align(a: Tree, b: Tree, at_a: int, at_b: int) -> tuple[Tree, list[tuple[int
     return (a[0], tuple(children)), origin
 
 
+def _checks(page: Page) -> list[int]:
+    """A checksum for each block, of its text and how often the page has it: a number that fills many cells is no template."""
+    often = Counter(b.text for b in page.blocks)
+    return [crc32(f"{often[b.text]} {b.text}".encode("utf-8", "replace")) for b in page.blocks]
+
+
 class Wrapper:
-    """A host's tree with, for each position, the number of pages and the checksum of its text, or None if it varied."""
+    """A host's tree with, for each position, what all pages that have it share.
 
-    def __init__(self, tree: Tree, pages: list[int], same: list[int | None]):
-        self.tree, self.pages, self.same = tree, pages, same
+    shared holds the checksums of the texts they all have in that element, at any depth: elements
+    of one kind in a varying row, such as paragraphs, cannot always be told apart. samples holds checksums of
+    texts from anywhere on these pages, 0 for none and VARIED where the pages differ. Folding
+    in a page again changes neither.
+    """
+
+    def __init__(self, tree: Tree, shared: list[frozenset[int]], samples: list[tuple[int, ...]]):
+        self.tree, self.shared, self.samples = tree, shared, samples
 
     @classmethod
     def of_page(cls, page: Page) -> Wrapper:
-        tree, _, texts = outline(page)
-        return cls(tree, [1] * len(texts), [crc32(t.encode("utf-8", "replace")) for t in texts])
+        tree, place = outline(page)
+        texts: list[set[int]] = [set() for _ in range(count(tree))]
+        sample = [0] * SAMPLES
+        for block, check in zip(page.blocks, _checks(page)):
+            element = block.element
+            while element >= 0:
+                texts[place[element]].add(check)
+                element = page.parents[element]
+            sample[check % SAMPLES] = max(sample[check % SAMPLES], check)
+        return cls(tree, [frozenset(t) for t in texts], [tuple(sample)] * len(texts))
 
     def fold(self, other: Wrapper) -> Wrapper:
         tree, origin = align(self.tree, other.tree)
-        pages, same = [], []
+        shared, samples, met = [], [], {}
         for i, j in origin:
-            pages.append((0 if i is None else self.pages[i]) + (0 if j is None else other.pages[j]))
-            one = other.same[j] if i is None else self.same[i]
-            same.append(one if i is None or j is None or self.same[i] == other.same[j] else None)
-        return Wrapper(tree, pages, same)
+            if i is None or j is None:
+                one, at = (other, j) if i is None else (self, i)
+                shared.append(one.shared[at])
+                samples.append(one.samples[at])
+                continue
+            pair = self.samples[i], other.samples[j]
+            if pair not in met:
+                met[pair] = tuple(a if a == b else VARIED for a, b in zip(*pair))
+            shared.append(self.shared[i] & other.shared[j])
+            samples.append(met[pair])
+        return Wrapper(tree, shared, samples)
 
     def to_json(self) -> str:
-        return json.dumps([self.tree, self.pages, self.same], separators=(",", ":"))
+        kinds = {s: n for n, s in enumerate(dict.fromkeys(self.samples))}
+        return json.dumps([self.tree, [sorted(s) for s in self.shared], list(kinds), [kinds[s] for s in self.samples]], separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Wrapper:
-        tree, pages, same = json.loads(text)
-        return cls(_tuples(tree), pages, same)
-
-    def template(self, tree: Tree) -> set[int]:
-        """Positions of a page's tree that had the same text on all of at least two pages."""
-        _, origin = align(self.tree, tree)
-        return {j for i, j in origin if i is not None and j is not None and self.pages[i] > 1 and self.same[i] is not None}
+        tree, shared, kinds, samples = json.loads(text)
+        kinds = [tuple(k) for k in kinds]
+        return cls(_tuples(tree), [frozenset(s) for s in shared], [kinds[n] for n in samples])
+
+    @cached_property
+    def template(self) -> list[frozenset[int]]:
+        """For each position, the checksums of texts that different pages share."""
+        differ = {s: VARIED in s for s in set(self.samples)}
+        return [texts if differ[s] else frozenset() for texts, s in zip(self.shared, self.samples)]
+
+    def slots(self, page: Page) -> list[Block]:
+        """The page's blocks that are not part of the template."""
+        tree, place = outline(page)
+        template = {j: self.template[i] for i, j in align(self.tree, tree)[1] if i is not None and j is not None}
+        known: list[frozenset[int]] = []
+        for at, parent in zip(place, page.parents):
+            here = template.get(at, frozenset())
+            known.append(here | known[parent] if parent >= 0 else here)
+        return [b for b, check in zip(page.blocks, _checks(page)) if check not in known[b.element]]
 
 
 def _tuples(tree: list) -> Tree:
@@ -186,13 +233,9 @@ def main_text(source: str | None, wrapper: Wrapper | None = None) -> str:
         off = tag in LEFT_OUT_TAGS or (tag == "header" and not inside) or bool(names and LEFT_OUT_NAMES.search(names) and tag != "body")
         dropped.append(dropped[parent] or off)
         main.append(inside or tag in ("article", "main") or bool(names and MAIN_NAMES.search(names)))
-    blocks = [b for b in page.blocks if not dropped[b.element]]
-    if any(main[b.element] for b in blocks):
-        blocks = [b for b in blocks if main[b.element]]
-    elif wrapper is not None:
-        tree, place, _ = outline(page)
-        template = wrapper.template(tree)
-        blocks = [b for b in blocks if place[b.element] not in template]
+    bounded = any(main[b.element] and not dropped[b.element] for b in page.blocks)
+    blocks = page.blocks if wrapper is None else wrapper.slots(page)
+    blocks = [b for b in blocks if not dropped[b.element] and (main[b.element] or not bounded)]
     return "\n".join(b.text for b in blocks)
 
 
@@ -210,7 +253,8 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
             for host, source in zip(batch["host"], batch["html"]):
                 one = Wrapper.of_page(read_page(source))
                 found[host] = found[host].fold(one) if host in found else one
-        yield pd.DataFrame({"host": list(found), "wrapper": [w.to_json() for w in found.values()]})
+        if found:
+            yield pd.DataFrame({"host": list(found), "wrapper": [w.to_json() for w in found.values()]})
 
     def fold_wrappers(group: pd.DataFrame) -> pd.DataFrame:
         whole, *rest = map(Wrapper.from_json, sorted(group["wrapper"]))

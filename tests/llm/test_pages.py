@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ledgerloom.llm.page_tree import read_page, visible_text
 from ledgerloom.llm.warc import RECORD_END, derive_records, digest, serialized
-from ledgerloom.llm.wrappers import align, count, extract_main_text, main_text, matched
+from ledgerloom.llm.wrappers import Wrapper, align, count, extract_main_text, main_text, matched
 
 ARTICLE = (
     '<!DOCTYPE html><html lang="en"><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body><nav><ul><li>'
@@ -45,6 +45,23 @@ def test_what_all_pages_of_a_host_share_is_template(spark):
     assert extract_main_text(frame.limit(0)).count() == 0
 
 
+def with_box(i, copy=0):
+    lines = "".join(f"<p>line {n} of {i}</p>" for n in range(3 + i % 3))
+    return f"<body><script>seen({copy})</script><article><h1>title {i}</h1><p>We are a small team</p>{lines}<div>Write to us</div></article></body>"
+
+
+def test_template_text_inside_articles_is_left_out(spark):
+    rows = [(i, f"https://site.example/{i}", with_box(i)) for i in range(12)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    lines = {i: [f"title {i}", *(f"line {n} of {i}" for n in range(3 + i % 3))] for i in range(12)}
+    assert {r.page_id: r.text.split("\n") for r in got.collect()} == lines
+
+
+def test_deeply_nested_pages_have_a_wrapper():
+    one, two = (Wrapper.of_page(read_page("<div>" * 3000 + f"deep {i}")) for i in range(2))
+    assert main_text("<div>" * 3000 + "deep 1", Wrapper.from_json(one.fold(two).to_json())) == "deep 1"
+
+
 def test_derived_records_refer_to_their_response(spark, tmp_path):
     rows = [(1, "https://site.example/a/", ARTICLE, "<urn:uuid:1>"), (2, None, None, None), (2, None, None, None)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, source string")
