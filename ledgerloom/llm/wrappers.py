@@ -4,7 +4,8 @@ Pages of one host come from one template. Their element trees are aligned by sim
 matching: two trees match if their roots do, and their children are matched in order so
 that as many elements as possible find a partner. Folding all pages of a host into one
 tree this way gives its wrapper. Text that an element had on every page is part of the
-template; text that varied fills a slot for content.
+template; text that varied fills a slot for content. Copies of one page, or versions of it
+that differ little, say nothing about the template: text counts only if different pages share it.
 
 Every task folds its own pages first, so only one small tree a host and task is moved,
 whatever share of the pages a host has. Pages themselves never move.
@@ -39,8 +40,9 @@ MAIN_NAMES = re.compile(r"(?:^|\s)(?:main|articlebody)(?:$|\s)")
 
 #: Levels of elements that are told apart.
 DEEPEST = 100
-#: Samples of a page's text, to tell pages apart.
+#: Samples of a page's text, and the share of them that must vary between pages that are not copies or versions of one.
 SAMPLES = 16
+LEAST_VARIED = 0.3
 VARIED = -1
 
 Tree = tuple  # (tag, (child trees...)); equal neighbours are one
@@ -201,7 +203,7 @@ class Wrapper:
     @cached_property
     def template(self) -> list[frozenset[int]]:
         """For each position, the checksums of texts that different pages share."""
-        differ = {s: VARIED in s for s in set(self.samples)}
+        differ = {s: s.count(VARIED) >= LEAST_VARIED * (SAMPLES - s.count(0)) and VARIED in s for s in set(self.samples)}
         return [texts if differ[s] else frozenset() for texts, s in zip(self.shared, self.samples)]
 
     def slots(self, page: Page) -> list[Block]:

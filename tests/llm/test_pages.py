@@ -57,6 +57,20 @@ def test_template_text_inside_articles_is_left_out(spark):
     assert {r.page_id: r.text.split("\n") for r in got.collect()} == lines
 
 
+def test_copies_and_versions_of_a_page_make_no_template(spark):
+    story = "".join(f"<p>part {n}</p>" for n in range(9))
+    rare = "<body><div><b>My site</b></div><section><h2>Story</h2><ol><li>first</li></ol>%s</section><div><i>All rights</i></div></body>"
+    rows = [(i, "https://one.example/", f"<script>seen({i})</script>" + page("t", "b")) for i in range(4)]
+    rows += [(10 + i, f"https://site.example/{i}", page(f"title {i}", f"body {i}")) for i in range(9)]
+    rows += [(20 + i, f"https://site.example/story?{i}", rare % (story + f"<p>version {i // 2}</p>")) for i in range(4)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(40)  # some partitions are empty
+    got = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+    assert {got[i] for i in range(4)} == {"My site\nt\nb\nAll rights"}
+    assert [got[10 + i] for i in range(9)] == [f"title {i}\nbody {i}" for i in range(9)]
+    parts = "\n".join(f"part {n}" for n in range(9))
+    assert [got[20 + i] for i in range(4)] == [f"Story\nfirst\n{parts}\nversion {i // 2}" for i in range(4)]
+
+
 def test_deeply_nested_pages_have_a_wrapper():
     one, two = (Wrapper.of_page(read_page("<div>" * 3000 + f"deep {i}")) for i in range(2))
     assert main_text("<div>" * 3000 + "deep 1", Wrapper.from_json(one.fold(two).to_json())) == "deep 1"
