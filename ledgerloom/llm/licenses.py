@@ -3,11 +3,12 @@
 Each paragraph is described by its single words and pairs of neighbouring words. A
 logistic regression over these sparse features gives a probability for every licence
 family and for "unknown", the class of all other text. What it finds is confirmed by
-comparing the paragraph with the family's usual notices.
+comparing the paragraph with the family's usual notices. A paragraph that states a licence
+of no known family is reported as unknown.
 
 Training takes seconds: notices with words left out stand for each family, and a bounded
-sample of the corpus stands for unknown. Words that the sample uses carry no features of
-their own, so most paragraphs have none at all and are passed over by one pattern.
+sample of the corpus stands for unknown. Words and pairs that the sample uses are no
+features, so most paragraphs have none at all and are passed over by two patterns.
 Scanning uses built-in expressions only.
 """
 
@@ -50,6 +51,7 @@ NOTICES = {
     ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
     "CC BY": [
@@ -64,7 +66,46 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "AGPL": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "CC0": [
+        "Licensed under CC0 1.0.",
+        "This work is released under the Creative Commons CC0 1.0 Universal Public Domain Dedication.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "EPL": [
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "Proprietary": [
+        "All rights reserved.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential.",
+    ],
 }
+#: Phrases that state a licence, whatever its family.
+STATEMENT = (
+    r"(?i)\blicen[sc]ed under\b|\bspdx-license-identifier\b|\ball rights reserved\b|\b(?:in|into|to) the public domain\b"
+    r"|\b(?:released|distributed|published|available|provided|shared|covered|governed|subject)\b[^.\n]{0,40}\b(?:under|by|to)\b[^.\n]{0,80}\blicen[sc]e\b"
+)
+#: Statements of licences that have no family here; they belong to unknown.
+OTHER_LICENSES = [
+    "Licensed under the Artistic License 2.0.", "Released under the zlib License.", "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the European Union Public Licence, version 1.2.", "This work is licensed under the GNU Free Documentation License, version 1.3.",
+    "Made available under the Open Database License.", "SPDX-License-Identifier: Zlib", "Released under the Python License, version 2.",
+    "Licensed under the Microsoft Public License.", "This program is released under the Academic Free License, version 3.0.",
+]
 #: Everyday sentences with the same words, made up for training.
 EVERYDAY = [
     "He lost his driving license and had to renew it.", "The restaurant has a license to sell beer.", "A public license hearing was held.",
@@ -82,6 +123,11 @@ def _words(text: str) -> list[str]:
     return re.findall(WORD, text.lower())
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 @dataclass
 class Classifier:
     """Families with unknown first, the weight of each feature for each of them, and the words every feature has one of."""
@@ -94,12 +140,12 @@ class Classifier:
 
 def fit_classifier(documents: DataFrame, text: str = "text", seed: int = 7) -> Classifier:
     """Learn the licence families from their notices and the unknown class from a sample of the corpus."""
-    lines = documents.select(F.explode(F.split(text, "\n")).alias("line")).where(~F.lower("line").rlike("licen[sc]e|copyright|permi|spdx|redistrib"))
+    lines = documents.select(F.explode(F.split(text, "\n")).alias("line")).where(~F.lower("line").rlike("licen[sc]e|copyright|permi|spdx|redistrib|rights reserved|public domain|proprietary"))
     sampled = lines.where(F.length("line") > 0).orderBy(F.xxhash64("line")).limit(SAMPLE_PARAGRAPHS)
     other = [_words(r.line) for r in sampled.distinct().collect()]
     rng = np.random.default_rng(seed)
     families = [UNKNOWN, *NOTICES]
-    rows = [(0, words) for words in other + 20 * [_words(e) for e in EVERYDAY]]
+    rows = [(0, words) for words in other + 20 * [_words(e) for e in EVERYDAY + OTHER_LICENSES]]
     for family, notices in enumerate(NOTICES.values(), 1):
         for notice in notices:
             words = _words(notice)
@@ -110,9 +156,8 @@ def fit_classifier(documents: DataFrame, text: str = "text", seed: int = 7) -> C
     common = {w for words in other for w in words}
     known = {w for notices in NOTICES.values() for n in notices for w in _words(n)}
     telling = known - common
-    features = sorted(
-        {g for notices in NOTICES.values() for n in notices for g in _grams(_words(n)) if telling & set(g.split())}
-    )
+    usual = {g for words in other for g in _grams(words)}
+    features = sorted({g for notices in NOTICES.values() for n in notices for g in _grams(_words(n))} - usual)
     column = {g: i for i, g in enumerate(features)}
     x, y = np.zeros((len(rows), len(features) + 1)), np.eye(len(families))[[r[0] for r in rows]]
     x[:, -1] = 1
@@ -120,10 +165,7 @@ def fit_classifier(documents: DataFrame, text: str = "text", seed: int = 7) -> C
         x[i, [column[g] for g in _grams(words) if g in column]] = 1
     w = np.zeros((len(features) + 1, len(families)))
     for _ in range(400):
-        z = x @ w
-        p = np.exp(z - z.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        w -= 2.0 * (x.T @ (p - y) / len(rows) + 1e-4 * w)
+        w -= 2.0 * (x.T @ (_softmax(x @ w) - y) / len(rows) + 1e-4 * w)
     return Classifier(families, w[-1].tolist(), {g: w[i].tolist() for g, i in column.items()}, sorted(telling))
 
 
@@ -131,13 +173,17 @@ def fit_classifier(documents: DataFrame, text: str = "text", seed: int = 7) -> C
 def scan_licenses(documents: DataFrame, model: Classifier, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each paragraph that states a licence.
 
-    Columns: the document's key; paragraph, its number from 0; family; probability; shared,
+    Columns: the document's key; paragraph, its number from 0; family, or unknown for a licence
+    of no known family; the family's probability; shared,
     the largest share of a usual notice's words that the paragraph has; and confirmed, whether
     that is enough. NULL and empty texts have no paragraphs. Repeated rows are reported each.
     """
     some = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, model.telling)) + r")(?![a-z0-9])"
-    lines = documents.where(F.col(text).rlike(some)).select(F.col(key).alias(key), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
-    words = lines.where(F.col("line").rlike(some)).select(key, "paragraph", F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
+    # Every statement has one of these; looking for them first is much cheaper.
+    mentioned = F.lower(text).contains("licen") | F.lower(text).contains("rights reserved") | F.lower(text).contains("public domain")
+    lines = documents.where(F.col(text).rlike(some) | (mentioned & F.col(text).rlike(STATEMENT))).select(F.col(key).alias(key), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
+    stated = F.col("line").rlike(STATEMENT).alias("stated")
+    words = lines.where(F.col("line").rlike(some) | stated).select(key, "paragraph", stated, F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)).alias("words"))
     pairs = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
     told = words.withColumn("grams", F.array_distinct(F.concat("words", F.when(F.size("words") > 1, pairs).otherwise(F.array().cast("array<string>")))))
     vectors = F.map_from_arrays(F.array(*map(F.lit, model.weights)), F.array(*[F.array(*map(F.lit, v)) for v in model.weights.values()]))
@@ -147,15 +193,20 @@ def scan_licenses(documents: DataFrame, model: Classifier, key: str = "doc_id",
     odds = found.withColumn("odds", F.transform(logits, F.exp))
     total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
     best = F.array_max(F.arrays_zip(F.col("odds").alias("odds"), F.array(*map(F.lit, model.families)).alias("family")))
-    picked = odds.select(key, "paragraph", "words", best["family"].alias("family"), (best["odds"] / total).alias("probability"))
+    picked = odds.select(key, "paragraph", "stated", "words", (F.get("odds", F.lit(0)) / total).alias("rest"), best.alias("best"), total.alias("total"))
+    sure = (F.col("best.family") != UNKNOWN) & (F.col("best.odds") / F.col("total") >= LEAST_PROBABILITY)
+    named = picked.where(sure | F.col("stated")).select(
+        key,
+        "paragraph",
+        "words",
+        F.when(sure, F.col("best.family")).otherwise(UNKNOWN).alias("family"),
+        F.when(sure, F.col("best.odds") / F.col("total")).otherwise(F.col("rest")).alias("probability"),
+    )
     shares = [
         (family, F.size(F.array_intersect("words", F.array(*map(F.lit, sorted(set(_words(n))))))) / len(set(_words(n))))
         for family, notices in NOTICES.items()
         for n in notices
     ]
     shared = F.greatest(F.lit(0.0), *[F.when(F.col("family") == family, share).otherwise(0.0) for family, share in shares])
-    return (
-        picked.where((F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY))
-        .withColumn("shared", shared)
-        .select(key, "paragraph", "family", "probability", "shared", (F.col("shared") >= LEAST_SHARED).alias("confirmed"))
-    )
+    confirmed = (F.col("shared") >= LEAST_SHARED).alias("confirmed")
+    return named.withColumn("shared", shared).select(key, "paragraph", "family", "probability", "shared", confirmed)

@@ -12,6 +12,15 @@ STATED = {
     "Licensed under CC BY-NC 4.0.": "CC BY-NC",
     "Photos: licensed under CC BY-SA 4.0": "CC BY-SA",
     "Redistribution and use in source and binary forms are permitted provided that the conditions are met": "BSD",
+    "All rights reserved.": "Proprietary",
+    "Copyright 2020 The Example Company. All rights reserved.": "Proprietary",
+    "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL",
+    "This server is licensed under the GNU Affero General Public License": "AGPL",
+    "Released under the ISC license": "ISC",
+    "The data are licensed under CC0 1.0": "CC0",
+    "Available under the Eclipse Public License 2.0": "EPL",
+    "Licensed under the Example Garden License.": "unknown",
+    "The photos are shared under the licence of the town museum": "unknown",
 }
 OTHER = ["The dog chased a ball.", "His driving license was renewed in May.", "A common source of error", "", "public hearing", "the the the"]
 
