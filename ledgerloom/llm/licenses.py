@@ -2,7 +2,7 @@
 
 Each paragraph is described by its single words and pairs of neighbouring words. A
 logistic regression over these sparse features gives a probability for every licence
-family and for "unknown", the class of all other text. What it finds is confirmed by
+family and for "unknown", the class of all other text, calibrated on held-out rows. What it finds is confirmed by
 comparing the paragraph with the family's usual notices. A paragraph that states a licence
 of no known family is reported as unknown.
 
@@ -128,6 +128,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def sharpness(logits: np.ndarray, wanted: np.ndarray) -> float:
+    """The factor for logits (an inverse temperature) that makes the probabilities of held-out rows fit best."""
+    factors = np.geomspace(0.1, 10, 81)
+    losses = [-np.log((_softmax(f * logits) * wanted).sum(axis=1) + 1e-12).mean() for f in factors]
+    return float(factors[int(np.argmin(losses))])
+
+
 @dataclass
 class Classifier:
     """Families with unknown first, the weight of each feature for each of them, and the words every feature has one of."""
@@ -163,9 +170,12 @@ def fit_classifier(documents: DataFrame, text: str = "text", seed: int = 7) -> C
     x[:, -1] = 1
     for i, (_, words) in enumerate(rows):
         x[i, [column[g] for g in _grams(words) if g in column]] = 1
+    held = np.arange(len(rows)) % 4 == 3
+    seen, wanted = x[~held], y[~held]
     w = np.zeros((len(features) + 1, len(families)))
     for _ in range(400):
-        w -= 2.0 * (x.T @ (_softmax(x @ w) - y) / len(rows) + 1e-4 * w)
+        w -= 2.0 * (seen.T @ (_softmax(seen @ w) - wanted) / len(seen) + 1e-4 * w)
+    w *= sharpness(x[held] @ w, y[held])
     return Classifier(families, w[-1].tolist(), {g: w[i].tolist() for g, i in column.items()}, sorted(telling))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerloom.llm.licenses import fit_classifier, scan_licenses
+import numpy as np
+
+from ledgerloom.llm.licenses import fit_classifier, scan_licenses, sharpness
 
 STATED = {
     "Licensed under the Apache License, Version 2.0.": "Apache",
@@ -37,3 +39,9 @@ def test_families_and_odd_rows(spark):
     assert [(r.family, r.paragraph) for r in found if r.doc_id is None] == [("Apache", 0)] * 2
     assert {r.doc_id for r in found} == {1, None}
     assert scan_licenses(frame.limit(0), fit_classifier(frame.limit(0))).count() == 0
+
+
+def test_probabilities_are_calibrated():
+    # Nine of ten rows are right, so certainty of nine tenths fits best: odds of 9 to 1.
+    logits, wanted = np.tile([[6.0, 0.0]], (10, 1)), np.eye(2)[[0] * 9 + [1]]
+    assert abs(6.0 * sharpness(logits, wanted) - np.log(9)) < 0.1
