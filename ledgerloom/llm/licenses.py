@@ -145,11 +145,19 @@ class Classifier:
     telling: list[str]
 
 
+def sample_lines(lines: DataFrame, most: int) -> list[str]:
+    """Different lines in the order of their hashes, however often each is repeated."""
+    place = F.xxhash64("line")
+    # Only lines with low hashes are made distinct, twice as many as needed, so that few are moved.
+    different = lines.agg(F.approx_count_distinct("line")).first()[0]
+    end = min((1 << 63) - 1, int(2 * most / max(different, 1) * 2.0**64) - (1 << 63))
+    return [r.line for r in lines.where(place <= end).distinct().orderBy(place, "line").limit(most).collect()]
+
+
 def fit_classifier(documents: DataFrame, text: str = "text", seed: int = 7) -> Classifier:
     """Learn the licence families from their notices and the unknown class from a sample of the corpus."""
     lines = documents.select(F.explode(F.split(text, "\n")).alias("line")).where(~F.lower("line").rlike("licen[sc]e|copyright|permi|spdx|redistrib|rights reserved|public domain|proprietary"))
-    sampled = lines.where(F.length("line") > 0).orderBy(F.xxhash64("line")).limit(SAMPLE_PARAGRAPHS)
-    other = [_words(r.line) for r in sampled.distinct().collect()]
+    other = [_words(line) for line in sample_lines(lines.where(F.length("line") > 0), SAMPLE_PARAGRAPHS)]
     rng = np.random.default_rng(seed)
     families = [UNKNOWN, *NOTICES]
     rows = [(0, words) for words in other + 20 * [_words(e) for e in EVERYDAY + OTHER_LICENSES]]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerloom.llm.licenses import fit_classifier, scan_licenses, sharpness
+from ledgerloom.llm.licenses import fit_classifier, sample_lines, scan_licenses, sharpness
 
 STATED = {
     "Licensed under the Apache License, Version 2.0.": "Apache",
@@ -45,3 +45,9 @@ def test_probabilities_are_calibrated():
     # Nine of ten rows are right, so certainty of nine tenths fits best: odds of 9 to 1.
     logits, wanted = np.tile([[6.0, 0.0]], (10, 1)), np.eye(2)[[0] * 9 + [1]]
     assert abs(6.0 * sharpness(logits, wanted) - np.log(9)) < 0.1
+
+
+def test_repeated_lines_do_not_use_up_the_sample(spark):
+    lines = [f"line {i}" for i in range(40) for _ in range(1 if i % 2 else 200)]
+    found = sample_lines(spark.createDataFrame([(line,) for line in lines], "line string"), 30)
+    assert len(found) == len(set(found)) == 30
