@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds the Parquet tables documents, benchmark, labels and pages. Jobs that
-encode text take the tokenizer's file from the folder that TOKENIZER_DIR names.
+encode text take the tokenizers' files from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontaminate, licenses, minhash, pieces, sharding, simhash, toxicity, warc, wrappers
+from ledgerloom.llm import alignment, decontaminate, licenses, minhash, pieces, sharding, simhash, toxicity, warc, wrappers
 from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
 SHARDS = 8
@@ -126,3 +126,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with its family."""
     documents = _table(spark, data_dir, "documents")
     return licenses.scan_licenses(documents, licenses.fit_classifier(documents))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and a piece model cut every document, and how usual their links are."""
+    byte_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return alignment.link_scores(_table(spark, data_dir, "documents"), byte_file, tokenizer_file()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
