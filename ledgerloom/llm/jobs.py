@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import alignment, decontaminate, licenses, minhash, pieces, sharding, simhash, toxicity, warc, wrappers
+from ledgerloom.llm import alignment, decontaminate, licenses, minhash, pieces, repeats, sharding, simhash, toxicity, warc, wrappers
 from ledgerloom.llm.personal_data import BASE_KINDS, personal_data as personal_data_spans
 
 SHARDS = 8
@@ -134,3 +134,9 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.link_scores(_table(spark, data_dir, "documents"), byte_file, tokenizer_file()).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages found elsewhere, and a digest of what is left without them."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"), digest=True)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "copies")
