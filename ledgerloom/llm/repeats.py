@@ -17,8 +17,8 @@ first column on. A round reads each list once from front to end, and what it nee
 travels through Spark's shuffle files.
 
 Equal texts are one text with a number of copies, and equal strips are one strip, before
-anything is compared. If a name has very many different strips, its runs are told apart by
-a digest of the whole run instead, so no group has to fit into one task.
+anything is compared. If very many texts have a name, its runs are told apart by a digest
+of the whole run instead, so no group has to fit into one task.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = 200
-GRAM = 24
+GRAM = 64
 #: Bytes of a text that are looked at together; places in them fit into as many bits.
 PLACE_BITS = 18
-#: Strips that are sorted together, at least, and strips of one name that a task takes, at most.
+#: Strips that are sorted together, at least, and texts with one name that are compared in one task, at most.
 TOGETHER = 10_000
 MOST_STRIPS = 50_000
 
@@ -53,13 +53,13 @@ def _words(raw: bytes) -> np.ndarray:
 
 
 def gram_hashes(raw: bytes) -> np.ndarray:
-    """A hash of the GRAM bytes from each place on."""
+    """A hash of the gram from each place on, taken from eight bytes at its start, middle and end."""
     words = _words(raw)
-    mixed = words[:-16] * _FACTORS[0]
-    mixed ^= mixed >> np.uint64(31)
-    mixed = (mixed + words[8:-8]) * _FACTORS[1]
-    mixed ^= mixed >> np.uint64(29)
-    mixed = (mixed + words[16:]) * _FACTORS[2]
+    count = len(raw) - GRAM + 1
+    mixed = words[:count] * _FACTORS[0]
+    for at, factor in ((GRAM // 2 - 4, _FACTORS[1]), (GRAM - 8, _FACTORS[2])):
+        mixed ^= mixed >> np.uint64(31)
+        mixed = (mixed + words[at : at + count]) * factor
     mixed ^= mixed >> np.uint64(32)
     return mixed * _FACTORS[3]
 
@@ -135,16 +135,25 @@ def _named(texts: DataFrame) -> DataFrame:
 
     def name(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for id1, id2, raw, copies in zip(*[batch[c] for c in (*_ID, "raw", "copies")]):
-                names, times = np.unique(strips(raw)[0], return_counts=True)
-                if len(names):
-                    yield pd.DataFrame({"name": names, "id1": id1, "id2": id2, "n": times * copies})
+            found = [np.unique(strips(raw)[0], return_counts=True) for raw in batch["raw"]]
+            own = np.repeat(np.arange(len(batch)), [len(names) for names, _ in found])
+            times = np.concatenate([times for _, times in found]) * batch["copies"].to_numpy()[own]
+            ids = {c: batch[c].to_numpy()[own] for c in _ID}
+            yield pd.DataFrame({"name": np.concatenate([names for names, _ in found]), **ids, "n": times})
 
     return texts.mapInPandas(name, "name long, id1 long, id2 long, n long")
 
 
+def _run_name(run: str) -> int:
+    """A run that stands alone is named after its digest."""
+    return int(run[:15], 16)
+
+
 def _cut(texts: DataFrame, with_text: bool) -> DataFrame:
-    """The strips of ``texts`` whose names are in its column ``names``: with their text, or with their places in it."""
+    """The strips of ``texts`` whose names are in its columns ``names`` and ``crowded``: with their text, or their places in it.
+
+    Strips with a crowded name are cut into single runs, known by their digest and without text.
+    """
     own = "text binary, shift int, copies long" if with_text else "id1 long, id2 long, places array<int>"
     fields = f"strip string, name long, {own}"
     columns = [f.split()[0] for f in fields.split(", ")]
@@ -152,14 +161,17 @@ def _cut(texts: DataFrame, with_text: bool) -> DataFrame:
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for id1, id2, raw, copies, wanted in zip(*[batch[c] for c in (*_ID, "raw", "copies", "names")]):
-                names, first, last, grams = strips(raw)
-                kept = np.isin(names, wanted)
+            for id1, id2, raw, copies, wanted, crowded in zip(*[batch[c] for c in (*_ID, "raw", "copies", "names", "crowded")]):
+                found = strips(raw)
                 places: dict[tuple, list[int]] = {}
-                for name, a, b, g in zip(*[x[kept].tolist() for x in (names, first, last, grams)]):
-                    places.setdefault((name, g - a, raw[a : b + RUN]), []).append(a)
-                for (name, shift, text), at in places.items():
-                    strip = xxhash.xxh3_128_hexdigest(text, seed=shift)
+                for name, a, b, g in zip(*[x[np.isin(found[0], wanted)].tolist() for x in found]):
+                    text, shift = raw[a : b + RUN], g - a
+                    places.setdefault((xxhash.xxh3_128_hexdigest(text, seed=shift), name, text, shift), []).append(a)
+                for _, a, b, _ in zip(*[x[np.isin(found[0], crowded)].tolist() for x in found]):
+                    for at in range(a, b + 1):
+                        run = xxhash.xxh3_128_hexdigest(raw[at : at + RUN], seed=RUN)
+                        places.setdefault((run, _run_name(run), b"", 0), []).append(at)
+                for (strip, name, text, shift), at in places.items():
                     out.append((strip, name, text, shift, copies * len(at)) if with_text else (strip, name, id1, id2, at))
             yield pd.DataFrame(out, columns=columns)
 
@@ -171,8 +183,15 @@ def _compared(held: DataFrame) -> DataFrame:
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def settle(rows: pd.DataFrame) -> pd.DataFrame:
+            alone = rows["text"].str.len() == 0
+            runs = rows.loc[alone & (rows["copies"] > 1), ["strip"]]
+            runs["pieces"] = [[0, RUN]] * len(runs)
+            rows = rows[~alone]
+            if not len(rows):
+                return runs
             pieces = repeated_runs(rows["text"].tolist(), rows["shift"].to_numpy(), rows["name"].to_numpy(), rows["copies"].to_numpy())
-            return pd.DataFrame({"strip": rows["strip"], "pieces": pieces})[[len(p) > 0 for p in pieces]]
+            found = pd.DataFrame({"strip": rows["strip"], "pieces": pieces})[[len(p) > 0 for p in pieces]]
+            return pd.concat([found, runs]) if len(runs) else found
 
         waiting: list[pd.DataFrame] = []
         for batch in batches:
@@ -196,17 +215,6 @@ def _compared(held: DataFrame) -> DataFrame:
     return held.repartition("name").sortWithinPartitions("name").mapInPandas(compare, "strip string, pieces array<int>")
 
 
-def _compared_by_run(held: DataFrame) -> DataFrame:
-    """As _compared, for names with too many different strips: each run is counted by its digest."""
-    strip, starts = ["strip", "name", "shift"], F.sequence(F.lit(1), F.octet_length("text") - RUN + 1)
-    runs = held.select(*strip, "copies", "text", F.explode(starts).alias("at"))
-    runs = runs.select(*strip, "copies", "at", F.md5(F.substring("text", F.col("at"), F.lit(RUN))).alias("run"))
-    often = runs.groupBy("run").agg(F.sum("copies").alias("n")).where("n > 1").select("run")
-    hit = runs.join(often, "run", "left_semi").groupBy(*strip).agg(F.collect_list("at").alias("at"))
-    piece = F.transform("at", lambda at: F.array(at - 1, at - 1 + RUN))
-    return hit.select("strip", F.flatten(piece).cast("array<int>").alias("pieces"))
-
-
 def kept_bytes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
     """The bytes outside all pieces, and the number of bytes and of unbroken stretches removed."""
     edge = np.zeros(len(raw) + 1, dtype=np.int64)
@@ -221,13 +229,15 @@ def _settled(texts: DataFrame, most_strips: int) -> DataFrame:
     """The different texts with what is left of them."""
     named = _named(texts)
     often = named.groupBy("name").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where("n > 1")
-    wanted = named.join(often, "name", "left_semi").groupBy(*_ID).agg(F.collect_list("name").alias("names"))
+    crowd = F.col("texts") > most_strips
+    wanted = named.select("name", *_ID).join(often, "name").groupBy(*_ID).agg(
+        F.collect_list(F.when(~crowd, F.col("name"))).alias("names"), F.collect_list(F.when(crowd, F.col("name"))).alias("crowded")
+    )
     chosen = texts.join(wanted, _ID)
     held = _cut(chosen, True).groupBy("strip", "name").agg(
         F.first("text").alias("text"), F.first("shift").alias("shift"), F.sum("copies").alias("copies")
     )
-    crowded = often.where(F.col("texts") > most_strips).select("name")
-    found = _compared(held.join(crowded, "name", "left_anti")).union(_compared_by_run(held.join(crowded, "name", "left_semi")))
+    found = _compared(held)
     pieces = _cut(chosen, False).join(found, "strip").groupBy(*_ID).agg(F.collect_list(F.struct("places", "pieces")).alias("found"))
     return _without(texts.join(pieces, _ID, "left"))
 
