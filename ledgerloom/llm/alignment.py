@@ -32,9 +32,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A run of white space that is too long for the fast encoder's pattern.
 LONG_WHITE_SPACE = re.compile(r"\s{5000}")
 #: Characters of text that are aligned at once; a longer text is aligned alone.
-AT_ONCE = 1_000_000
+AT_ONCE = 200_000
 #: Each of these many ends starts galloping from the same place.
-STRIDE = 32
+STRIDE = 8
 #: Pairs of tokens that are sent to every executor; a larger table of them is joined by shuffling.
 MOST_SENT_PAIRS = 1_000_000
 
@@ -104,8 +104,11 @@ class Aligner:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of a text on both sides, or None if one of them does not give back all its bytes."""
         line = " " + text
-        a = self.a.encode(line, add_special_tokens=False).ids if LONG_WHITE_SPACE.search(line) else self.fast.encode_ordinary(line)
-        a, b = np.array(a, dtype=np.int64), np.array(self.b.encode(text), dtype=np.int64)
+        if LONG_WHITE_SPACE.search(line):
+            a = np.array(self.a.encode(line, add_special_tokens=False).ids, dtype=np.int64)
+        else:
+            a = self.fast.encode_to_numpy(line, disallowed_special=()).astype(np.int64)
+        b = np.array(self.b.encode(text), dtype=np.int64)
         # The piece model keeps text as it is but for U+2581, which becomes a space and so two bytes shorter.
         size = len(line.encode())
         return (a, b) if self.a_bytes[a].sum() == size == self.b_bytes[b].sum() else None
@@ -190,7 +193,9 @@ def token_groups(documents: DataFrame, byte_file: str, piece_file: str, text: st
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner, names = Aligner(*sent.value), [f.split()[0] for f in ALIGNED.split(", ")]
         for texts in batches:
-            yield pd.DataFrame([row for part in portions(texts) for row in aligner.align(part)], columns=names)
+            # A batch goes out in parts, since the groups are several times as long as the texts.
+            for part in portions(texts):
+                yield pd.DataFrame(aligner.align(part), columns=names)
 
     return align(F.col(text))
 
