@@ -18,20 +18,21 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.batches import portions
 from ledgerloom.session import stored
 
 #: How a byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A run of white space that is too long for the fast encoder's pattern.
 LONG_WHITE_SPACE = re.compile(r"\s{5000}")
-#: Characters of text that are aligned at once; a longer text is aligned alone.
+#: Bytes of text that are aligned at once; a longer text is aligned alone.
 AT_ONCE = 200_000
 #: Each of these many ends starts galloping from the same place.
 STRIDE = 8
@@ -165,19 +166,6 @@ class Aligner:
         return out.tolist()
 
 
-def portions(texts: pd.Series) -> Iterator[list[str | None]]:
-    """The texts in lists of about AT_ONCE characters."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text or "")
-        if size >= AT_ONCE:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def token_groups(documents: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> Column:
     """A struct column with the fields of ALIGNED: how the tokens of both sides lie over each text.
 
@@ -189,13 +177,13 @@ def token_groups(documents: DataFrame, byte_file: str, piece_file: str, text: st
     with open(byte_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
         sent = documents.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
-    @F.pandas_udf(ALIGNED)
-    def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner, names = Aligner(*sent.value), [f.split()[0] for f in ALIGNED.split(", ")]
-        for texts in batches:
-            # A batch goes out in parts, since the groups are several times as long as the texts.
-            for part in portions(texts):
-                yield pd.DataFrame(aligner.align(part), columns=names)
+    @F.arrow_udf(ALIGNED)
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        aligner = Aligner(*sent.value)
+        kinds = {"long": pa.int64(), "string": pa.string(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+        names, types = zip(*[(name, kinds[kind]) for name, kind in map(str.split, ALIGNED.split(", "))])
+        for texts in portions(batches, AT_ONCE):
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*aligner.align(texts)), types)], names)
 
     return align(F.col(text))
 

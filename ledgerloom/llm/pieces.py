@@ -16,14 +16,16 @@ worker remembers the encodings of words it has met.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import portions
+
 SPACE = "▁"
 #: Words a worker remembers twice over: those met lately, and those met before them.
 REMEMBERED_WORDS = 60_000
@@ -150,11 +152,6 @@ class PieceModel:
         return ",".join([e[0] for e in entries]), sum([e[1] for e in entries]), "".join([e[2] for e in entries])[1:]
 
 
-@lru_cache(maxsize=2)
-def _loaded(model: bytes) -> PieceModel:
-    return PieceModel(model)
-
-
 def encoded(documents: DataFrame, model_file: str, text: str = "text") -> Column:
     """A struct column for ``documents``: ids (joined by commas), n_tokens and decoded.
 
@@ -166,10 +163,15 @@ def encoded(documents: DataFrame, model_file: str, text: str = "text") -> Column
     with open(model_file, "rb") as file:
         sent = documents.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("ids string, n_tokens long, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        model = _loaded(sent.value)
-        return pd.DataFrame([model.encode(t) for t in texts], columns=["ids", "n_tokens", "decoded"])
+    @F.arrow_udf("ids string, n_tokens long, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The tables go with the task: workers live on, and other steps need their memory.
+        model = PieceModel(sent.value)
+        for texts in portions(batches):
+            ids, sizes, decoded = zip(*map(model.encode, texts))
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.string()), pa.array(sizes, pa.int64()), pa.array(decoded, pa.string())], ["ids", "n_tokens", "decoded"]
+            )
 
     return encode(F.col(text))
 

@@ -52,6 +52,12 @@ def with_slots(rows: DataFrame, key: str, shard: str = "shard", slot: str = "slo
     )
 
 
-def write_shards(documents: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
-    """Write all columns as Parquet with one folder for each shard."""
-    documents.withColumn("shard", jump_shard(key, shards)).write.partitionBy("shard").parquet(path)
+def write_shards(documents: DataFrame, path: str, shards: int, key: str = "doc_id", shard: str = "shard") -> None:
+    """Write all columns as Parquet with one folder for each shard, named after the new column ``shard``.
+
+    Rows with a NULL key go to the folder of NULL; empty and repeated rows are written like any
+    other. A table that already has a column of that name is refused: choose another name.
+    """
+    if shard in documents.columns:
+        raise ValueError(f"the table already has a column {shard}")
+    documents.withColumn(shard, jump_shard(key, shards)).write.partitionBy(shard).parquet(path)

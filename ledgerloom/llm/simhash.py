@@ -20,12 +20,15 @@ bits however large the corpus is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import portions
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import stored
 
@@ -66,9 +69,10 @@ def majority_bits(hashes: list[int]) -> int:
 def simhash(text: Column | str, words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a text column as a bigint; NULL and texts without words give 0."""
 
-    @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([majority_bits(shingle_hashes(t, words)) if t else 0 for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in portions(batches):
+            yield pa.array([majority_bits(shingle_hashes(t, words)) if t else 0 for t in texts], pa.int64())
 
     return prints(text)
 
@@ -180,12 +184,11 @@ def keep_one_per_group(
     All columns are kept. Of repeated rows one stays; a row with a NULL key stays only if
     its group has no other.
     """
-    columns = documents.columns
-    rows = stored(
-        documents.withColumns({"_row": F.monotonically_increasing_id(), "_fingerprint": simhash(F.col(text), words)}), "simhash"
-    )
-    prints = rows.select("_row", F.col(key).alias("key"), F.col("_fingerprint").alias("fingerprint"))
-    order = F.struct(F.col("key").isNull().alias("missing"), "key", "_row")
+    # The document's own columns stay apart, whatever their names are.
+    whole, print_ = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), simhash(F.col(text), words)
+    rows = stored(documents.select(whole, F.monotonically_increasing_id().alias("row"), print_.alias("fingerprint")), "simhash")
+    order = F.struct(F.col("key").isNull().alias("missing"), "key", "row")
+    prints = rows.select("row", F.col("document")[key].alias("key"), "fingerprint")
     first = prints.groupBy("fingerprint").agg(F.min(order).alias("first")).join(_grouped(prints, max_distance), "fingerprint")
-    kept = first.groupBy("component").agg(F.min("first")["_row"].alias("_row"))
-    return rows.join(kept.select("_row"), "_row", "left_semi").select(*columns)
+    kept = first.groupBy("component").agg(F.min("first")["row"].alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("document.*")

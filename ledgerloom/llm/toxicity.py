@@ -14,28 +14,28 @@ columns of a document, its language and source included, are never used.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import portions
 from ledgerloom.session import stored
 
 #: Labelled documents of each class that the grammar is learned from, at most.
 SAMPLE_PER_CLASS = 12_000
-#: Learned insults, at most; the strongest evidence comes first.
-MOST_INSULTS = 20_000
 #: An insult is at least e^3 times as frequent in toxic documents, and by chance one pattern in e^16 is.
 LEAST_WEIGHT = 3.0
 LEAST_SURPRISE = 16.0
 REJECTED_SCORE = 0.7
+#: Words that a worker remembers as telling nothing.
+REMEMBERED_WORDS = 100_000
 
 SEED_INSULTS = (
     "idiot idiots moron morons stupid loser losers pathetic scum trash worthless disgusting clown vermin imbecile "
@@ -109,7 +109,7 @@ class _Scorer:
         words = set(WORD.findall(text.lower())) if text else set()
         fresh = words - self.seen
         if fresh:
-            if len(self.seen) > 500_000:
+            if len(self.seen) > REMEMBERED_WORDS:
                 self.seen.clear()
             self.seen |= fresh
             self.telling.update(w for w in fresh if w in THREATS or self.grammar.insult(w))
@@ -120,33 +120,28 @@ def toxicity(documents: DataFrame, grammar: Grammar, text: str = "text") -> Colu
     """A score column for ``documents``, from 0 to 1; NULL and empty texts get the lowest score."""
     sent = documents.sparkSession.sparkContext.broadcast(grammar)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer, none = _Scorer(sent.value), np.zeros(len(COLUMNS))
-        for texts in batches:
+        for texts in portions(batches):
             found = [scorer.columns(t) for t in texts]
-            yield pd.Series(sent.value.score(np.array([none if f is None else f for f in found]).reshape(-1, len(COLUMNS))))
+            yield pa.array(sent.value.score(np.array([none if f is None else f for f in found])))
 
     return score(F.col(text))
 
 
-def _document_counts(sample: DataFrame, toxic: int, wanted: set[str] | None = None) -> DataFrame:
+def _document_counts(sample: DataFrame, toxic: int) -> DataFrame:
     """Of the sample's documents with this label, how many have each pattern; counted in each task first."""
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
-
-        @lru_cache(maxsize=200_000)
-        def counted(word: str) -> list[str]:
-            return [p for p in patterns_of(word) if wanted is None or p in wanted]
-
-        for batch in batches:
-            for text in batch["text"]:
-                found.update({p for w in set(WORD.findall(text.lower())) for p in counted(w)})
-        yield pd.DataFrame({"pattern": list(found), "n": list(found.values())})
+        for texts in portions(batch.column("text") for batch in batches):
+            for text in texts:
+                found.update({p for w in set(WORD.findall(text.lower())) for p in patterns_of(w)})
+        yield pa.RecordBatch.from_pydict({"pattern": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     texts = sample.where(F.col("toxic") == toxic).select("text")
-    return texts.mapInPandas(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, key: str, text: str) -> DataFrame:
@@ -174,19 +169,18 @@ def fit_grammar(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     grammar = Grammar()
     if not clean or not toxic:
         return grammar
-    frequent = _document_counts(sample, 1).where("n >= 3").orderBy(F.desc("n"), "pattern").limit(10 * MOST_INSULTS)
-    in_toxic = {r.pattern: r.n for r in frequent.toLocalIterator()}
-    in_clean = {r.pattern: r.n for r in _document_counts(sample, 0, set(in_toxic)).toLocalIterator()}
-    evidence = {}
-    for pattern, n in in_toxic.items():
-        weight = math.log((n + 0.5) / (toxic + 1)) - math.log((in_clean.get(pattern, 0) + 0.5) / (clean + 1))
-        # How unlikely so many toxic documents are by chance, as a logarithm, for counts that are rare.
-        surprise = n * (weight - 1 + math.exp(-weight))
-        if weight >= LEAST_WEIGHT and surprise >= LEAST_SURPRISE:
-            evidence[pattern] = (surprise, min(weight, 6.0))
-    seen = set(in_toxic) | set(in_clean)
+    counts = _document_counts(sample, 1).withColumnRenamed("n", "n_toxic")
+    counts = counts.join(_document_counts(sample, 0).withColumnRenamed("n", "n_clean"), "pattern", "full").na.fill(0)
+    weight = F.log((F.col("n_toxic") + 0.5) / (toxic + 1)) - F.log((F.col("n_clean") + 0.5) / (clean + 1))
+    # How unlikely so many toxic documents are by chance, as a logarithm, for counts that are rare.
+    surprise = F.col("n_toxic") * (F.col("weight") - 1 + F.exp(-F.col("weight")))
+    telling = (F.col("weight") >= LEAST_WEIGHT) & (surprise >= LEAST_SURPRISE) & (F.col("n_toxic") >= 3)
+    # The bounded sample bounds this list, too.
+    known = counts.withColumn("weight", weight).where(telling | F.col("pattern").isin(SEED_INSULTS))
+    rows = known.select("pattern", "weight", telling.alias("telling")).collect()
+    seen = {r.pattern for r in rows}
     grammar.insults = {w: g for w, g in grammar.insults.items() if w not in seen}
-    grammar.insults |= {p: evidence[p][1] for p in sorted(evidence, key=evidence.get, reverse=True)[:MOST_INSULTS]}
+    grammar.insults |= {r.pattern: min(r.weight, 6.0) for r in sorted(rows) if r.telling}
     _fit_weights(grammar, sample)
     return grammar
 
@@ -227,4 +221,5 @@ def _fit_weights(grammar: Grammar, sample: DataFrame) -> None:
 
 def reject_toxic(documents: DataFrame, grammar: Grammar, text: str = "text", limit: float = REJECTED_SCORE) -> DataFrame:
     """The documents that score below the limit, with all their columns; rows with NULL or empty text stay."""
-    return documents.where(toxicity(documents, grammar, text) < limit)
+    nothing = F.coalesce(F.col(text), F.lit("")) == ""
+    return documents.where(nothing | (toxicity(documents, grammar, text) < limit))

@@ -283,7 +283,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
         return pd.Series([main_text(s, _opened(w) if w else None) for s, w in zip(sources, wrappers)], dtype=object)
 
     # Stored, the wrappers have a known size: Spark sends them to the pages if they are small, and splits hot hosts if not.
-    wrappers = stored(induce_wrappers(pages, url, html), "wrappers").select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
-    joined = pages.withColumn("_host", host_of(url)).join(wrappers, "_host", "left")
-    kept = [c for c in pages.columns if c not in (html, text)]
-    return joined.select(*kept, extract(F.col(html), F.col("_wrapper")).alias(text))
+    wrappers = stored(induce_wrappers(pages, url, html), "wrappers")
+    # The page's own columns stay apart, whatever their names are.
+    kept = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in (html, text)]).alias("page")
+    joined = pages.select(kept, host_of(url).alias("host"), F.col(html).alias("html")).join(wrappers, "host", "left")
+    return joined.select("page.*", extract("html", "wrapper").alias(text))
