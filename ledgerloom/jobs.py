@@ -18,9 +18,10 @@ from ledgerloom.operators.identity import company_identity_groups as identity_gr
 from ledgerloom.operators.ids import arrival, number_files
 from ledgerloom.operators.normalize import new_sectors
 from ledgerloom.plans import reports as R
+from ledgerloom.plans.fresh import fresh_tables
 from ledgerloom.plans.migrate import migrate_into, old_store_tables, read_old_store
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.schema import TABLES
+from ledgerloom.schema import LOAD_ORDER, TABLES
 from ledgerloom.session import scratch_path
 from ledgerloom.sources import landing as L
 from ledgerloom.streaming import deliveries as S
@@ -202,27 +203,27 @@ def _load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_table(spark, data_dir, "market")
+    return fresh_tables(*_landing(spark, data_dir))["market"]
 
 
 def load_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_table(spark, data_dir, "sector")
+    return fresh_tables(*_landing(spark, data_dir))["sector"]
 
 
 def load_report_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_table(spark, data_dir, "report_type")
+    return fresh_tables(*_landing(spark, data_dir))["report_type"]
 
 
 def load_corporation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_table(spark, data_dir, "corporation")
+    return fresh_tables(*_landing(spark, data_dir))["corporation"]
 
 
 def load_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_table(spark, data_dir, "stock_code")
+    return fresh_tables(*_landing(spark, data_dir))["stock_code"]
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_table(spark, data_dir, "report")
+    return fresh_tables(*_landing(spark, data_dir))["report"]
 
 
 def load_report_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,19 +244,19 @@ def warehouse_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_sector_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sector_members(loaded_warehouse(spark, data_dir).tables())
+    return R.sector_members(fresh_tables(*_landing(spark, data_dir)))
 
 
 def multi_code_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.multi_code_companies(loaded_warehouse(spark, data_dir).tables())
+    return C.multi_code_companies(fresh_tables(*_landing(spark, data_dir)))
 
 
 def namesake_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.namesake_companies(loaded_warehouse(spark, data_dir).tables())
+    return C.namesake_companies(fresh_tables(*_landing(spark, data_dir)))
 
 
 def companies_without_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.companies_without_code(loaded_warehouse(spark, data_dir).tables())
+    return C.companies_without_code(fresh_tables(*_landing(spark, data_dir)))
 
 
 def ingest_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,6 +368,32 @@ def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create()
     created = {t: (spark.table(t).dtypes, spark.table(t).count()) for t in TABLES}
     wh.ingest(*_landing(spark, data_dir))
+    loaded = {t: spark.table(t).count() for t in TABLES}
     wh.create()
-    rows = [(t, ", ".join(f"{c} {kind}" for c, kind in columns), n, spark.table(t).count()) for t, (columns, n) in created.items()]
+    if loaded != {t: spark.table(t).count() for t in TABLES}:
+        raise RuntimeError("creating tables that exist must not change them")
+    rows = [(t, ", ".join(f"{c} {kind}" for c, kind in columns), n, loaded[t]) for t, (columns, n) in created.items()]
     return spark.createDataFrame(rows, "table_name string, definition string, rows_created bigint, rows_kept bigint")
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files that one load per landing batch leaves; no row changes."""
+    return _loaded_by_batch(spark, data_dir).compact()
+
+
+def _with_all_statements(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    return wh, wh.ingest(*_landing(spark, data_dir), LOAD_ORDER, set_aside=True)
+
+
+def ingest_all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all ten statement directories; lines that lack a required value are set aside."""
+    return _with_all_statements(spark, data_dir)[1]
+
+
+def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the last delivery of each file in place of the first one, and tell what that changed."""
+    files, lines = _landing(spark, data_dir)
+    wh, _ = _with_all_statements(spark, data_dir)
+    wh.replace_files(files, lines, LOAD_ORDER)
+    return D.delivery_changes(files, lines, LOAD_ORDER)

@@ -162,7 +162,8 @@ def market_code_counts(staging: DataFrame) -> DataFrame:
     """Distinct listing codes and companies per market and year, with line counts."""
     return staging.groupBy("market", "year").agg(
         F.count_distinct("stock_code").alias("codes"),
-        F.count_distinct("corp_name", "sector_code").alias("companies"),
+        # A company is a pair, also where one of its parts is missing.
+        F.count_distinct(F.struct("corp_name", "sector_code")).alias("companies"),
         F.count(F.lit(1)).alias("lines"),
     )
 

@@ -95,7 +95,7 @@ HAVING count(*) FILTER (WHERE dir_rank % 2 = 1) > 0 AND count(*) FILTER (WHERE d
 
 MARKET_CODE_COUNTS_SQL = STAGING_CTES + """
 SELECT market, year, count(DISTINCT stock_code) AS codes,
-       count(DISTINCT CASE WHEN corp_name IS NOT NULL AND sector_code IS NOT NULL THEN (corp_name, sector_code) END) AS companies,
+       count(DISTINCT (corp_name, sector_code)) AS companies,
        count(*) AS lines
 FROM staging_rows GROUP BY market, year
 """

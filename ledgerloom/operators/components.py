@@ -11,15 +11,18 @@ folder, so a lost executor costs one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.session import stored
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-    return tuple(row)
+def _stored_round(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Write a round's edges, and take their number and checksum while they are written."""
+    seen = Observation()
+    figures = F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("sum")
+    written = stored(edges.observe(seen, *figures), "components")
+    return written, (seen.get["n"], seen.get["sum"])
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -35,15 +38,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     stars = stored(pairs.distinct(), "components")
     loops = stars.where("u = v").select("u")
     stars = stars.where("u <> v")
-    before = _fingerprint(stars)
-    while before[0]:
+    before = None
+    while before is None or before[0]:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = stored(small.union(smallest).distinct(), "components")
-        now = _fingerprint(stars)
+        stars, now = _stored_round(small.union(smallest).distinct())
         if now == before:
             break
         before = now

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import FIELD_COLUMNS
-from ledgerloom.sources.landing import file_name
+from ledgerloom.sources.landing import archive_scan, clean_lines, file_name, last_deliveries, missing_fields
 
 SECONDS_PER_DAY = 86400
 
@@ -69,3 +71,29 @@ def header_variants(files: DataFrame) -> DataFrame:
     return files.groupBy("header").agg(F.count(F.lit(1)).alias("deliveries")).select(
         "header", (F.size(F.split("header", "\t", -1))).cast("int").alias("field_count"), "deliveries"
     )
+
+
+def delivery_changes(files: DataFrame, lines: DataFrame, directories: Sequence[str]) -> DataFrame:
+    """What the last delivery of each file changes against the first, for files delivered more than once.
+
+    Only lines with all required values count. changed_lines are the line numbers that one of the
+    two lacks or whose cleaned fields differ, NULLs equal.
+    """
+    last = last_deliveries(files, directories)
+    first = archive_scan(files, directories).join(last.select("source_file"), "source_file", "left_semi")
+    both = first.withColumn("newer", F.lit(False)).unionByName(last.withColumn("newer", F.lit(True)))
+    accepted = clean_lines(lines.join(both, "delivery_id"), keep=["newer"]).where(missing_fields() == "")
+
+    def content(newer: bool) -> Column:
+        return F.max(F.when(F.col("newer") == newer, F.struct(*FIELD_COLUMNS)))
+
+    numbered = accepted.groupBy("source_file", "line_no").agg(
+        content(False).alias("before"), content(True).alias("after"),
+        F.count_if(~F.col("newer")).alias("n_before"), F.count_if("newer").alias("n_after"),
+    )
+    changes = numbered.groupBy("source_file").agg(
+        F.sum("n_before").alias("items_before"), F.sum("n_after").alias("items_after"),
+        F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("changed_lines"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("items_before", "items_after", "changed_lines")]
+    return last.select("source_file", "delivery_id").join(changes, "source_file", "left").select("source_file", "delivery_id", *counts)

@@ -15,6 +15,11 @@ single-file write with each table's largest id, which appears atomically. Reader
 only see loads that have a marker, so a load that stops part way leaves nothing
 visible and a restart simply runs it again under a new token. Rows already stored never change: a natural key
 that is stored keeps its row and id, and new rows continue the numbering.
+
+Three things can take rows out of sight, each in one step with the marker of the load that
+brings what takes their place. Compaction writes all visible rows again and names the loads
+it merged. A file that is delivered again hides its earlier items (``_hidden_items``). Both
+leave the old files where they are, so a reader that has begun is not disturbed.
 """
 
 from __future__ import annotations
@@ -32,12 +37,19 @@ from ledgerloom.operators import normalize as N
 from ledgerloom.functions.text import is_unreadable_amount
 from ledgerloom.operators.ids import arrival, number_files
 from ledgerloom.schema import DEFAULT_DIRECTORIES, FIELD_COLUMNS, REQUIRED_FIELDS, TABLE_SCHEMAS, TABLES
-from ledgerloom.session import list_dir, stored
-from ledgerloom.sources.landing import archive_scan, clean_lines
+from ledgerloom.session import list_dir, path_exists, stored
+from ledgerloom.sources.landing import archive_scan, clean_lines, last_deliveries, missing_fields
 
 LOADS = "_loads"
 LOADED_FILES = "_loaded_files"
 PROBLEM_LINES = "_problem_lines"
+#: Items that no longer count: all that a load stored for a file (hidden_load, source_file).
+HIDDEN = "_hidden_items"
+#: The delivery that took the place of a file's first one.
+REPLACED = "_replaced_files"
+REPLACED_SCHEMA = StructType(
+    [StructField("source_file", StringType()), StructField("delivery_id", LongType()), StructField("load_id", StringType())]
+)
 PROBLEM_LINES_SCHEMA = StructType(
     [
         StructField("source_file", StringType()),
@@ -61,6 +73,11 @@ LOAD_SCHEMA = StructType(
 )
 
 
+HIDDEN_SCHEMA = StructType(
+    [StructField("source_file", StringType()), StructField("hidden_load", StringType()), StructField("load_id", StringType())]
+)
+
+
 class LoadRefused(ValueError):
     """A batch lacks a required value; nothing was written."""
 
@@ -73,6 +90,10 @@ def _stored_schema(table: str) -> StructType:
     return StructType(TABLE_SCHEMAS[table].fields + [StructField("load_id", StringType())])
 
 
+def _new_token() -> str:
+    return f"load-{uuid.uuid4().hex}"
+
+
 class Warehouse:
     """A filing warehouse stored as Parquet tables under one root folder."""
 
@@ -100,32 +121,42 @@ class Warehouse:
         """Tokens of finished loads; one per load, so the list stays small."""
         return [r[0] for r in self.load_record().select("load_id").distinct().collect()]
 
-    def state(self) -> tuple[list[str], dict[str, int]]:
-        """(tokens of finished loads, largest stored id per table), in one small query.
+    def state(self) -> tuple[list[str], list[str], dict[str, int]]:
+        """(tokens of finished loads, those whose rows are not merged into later ones, largest stored id per table).
 
-        The markers hold one row per load and table, so the result stays small.
+        The markers hold a few rows per load, so the result stays small.
         """
-        marks = self.load_record().where(F.col("kind").isin("commit", "max_id"))
-        rows = marks.groupBy("load_id", "name").agg(F.max("value").alias("m")).collect()
+        marks = self.load_record().where(F.col("kind").isin("commit", "max_id", "merged"))
+        rows = marks.groupBy("load_id", "kind", "name").agg(F.max("value").alias("m")).collect()
         loads = sorted({r["load_id"] for r in rows})
+        merged = {r["name"] for r in rows if r["kind"] == "merged"}
         top: dict[str, int] = {t: 0 for t in TABLES}
         for r in rows:
-            if r["name"] in top and r["m"] is not None:
+            if r["kind"] == "max_id" and r["m"] is not None:
                 top[r["name"]] = max(top[r["name"]], int(r["m"]))
-        return loads, top
+        return loads, [t for t in loads if t not in merged], top
 
-    def read(self, table: str, pending: str | None = None, committed: list[str] | None = None) -> DataFrame:
+    def _rows(self, table: str, current: list[str]) -> DataFrame:
+        """Rows of these loads that are not hidden, with the load that brought them."""
+        df = self._read_raw(table, _stored_schema(table))
+        df = df.where(F.col("load_id").isin(*current) if current else F.lit(False))
+        if table == "report_item" and self._has_data(HIDDEN):
+            hidden = self._read_raw(HIDDEN, HIDDEN_SCHEMA).join(self.load_record().select("load_id").distinct(), "load_id", "left_semi")
+            hidden = hidden.select("source_file", F.col("hidden_load").alias("load_id"))
+            df = df.join(hidden, ["source_file", "load_id"], "left_anti")
+        return df
+
+    def read(self, table: str, pending: str | None = None, current: list[str] | None = None) -> DataFrame:
         """Rows of finished loads, plus those of the load ``pending`` while it runs.
 
-        ``committed`` may pass the finished loads' tokens when the caller has them.
+        ``current`` may pass the tokens of the loads to read when the caller has them.
         """
-        visible = (self.committed_loads() if committed is None else committed) + ([pending] if pending else [])
-        df = self._read_raw(table, _stored_schema(table))
-        cond = F.col("load_id").isin(*visible) if visible else F.lit(False)
-        return df.where(cond).select(*TABLE_SCHEMAS[table].fieldNames())
+        visible = (self.state()[1] if current is None else current) + ([pending] if pending else [])
+        return self._rows(table, visible).select(*TABLE_SCHEMAS[table].fieldNames())
 
     def tables(self) -> dict[str, DataFrame]:
-        return {t: self.read(t) for t in TABLES}
+        current = self.state()[1]
+        return {t: self.read(t, current=current) for t in TABLES}
 
     def loaded_files(self, committed: list[str] | None = None) -> DataFrame:
         """source_file of every file a finished load read."""
@@ -156,11 +187,23 @@ class Warehouse:
         return loads.where("files > 0").withColumn("load_id", number).drop("_sequence")
 
     def register_views(self) -> None:
-        """Make each table readable by its name in SQL, with the columns its files define."""
-        committed = self.committed_loads()
+        """Make each table readable by its name in SQL, from any session that shares this one's catalog.
+
+        The views look up the finished loads whenever they are read, so they need no renewal.
+        """
+        loads, hidden = (f"parquet.`{self.path(t)}`" for t in (LOADS, HIDDEN))
         for t in TABLES:
-            rows = self.spark.read.parquet(self.path(t))
-            rows.where(F.col("load_id").isin(*committed, "none")).drop("load_id").createOrReplaceTempView(t)
+            out_of_sight = ""
+            if t == "report_item":
+                out_of_sight = f"""
+                  AND NOT EXISTS (
+                    SELECT 1 FROM {hidden} h JOIN {loads} c ON c.load_id = h.load_id AND c.kind = 'commit'
+                    WHERE h.source_file = r.source_file AND h.hidden_load = r.load_id)"""
+            self.spark.sql(f"""
+                CREATE OR REPLACE VIEW {t} AS
+                SELECT {", ".join(TABLE_SCHEMAS[t].fieldNames())} FROM parquet.`{self.path(t)}` r
+                WHERE EXISTS (SELECT 1 FROM {loads} c WHERE c.load_id = r.load_id AND c.kind = 'commit')
+                  AND NOT EXISTS (SELECT 1 FROM {loads} m WHERE m.name = r.load_id AND m.kind = 'merged'){out_of_sight}""")
 
     def _append(self, table: str, rows: DataFrame, token: str) -> tuple[int, int | None]:
         """Append rows under the load's token; returns (rows written, largest id).
@@ -170,21 +213,30 @@ class Warehouse:
         cols = TABLE_SCHEMAS[table].fieldNames()
         seen = Observation()
         out = rows.select(*cols).withColumn("load_id", F.lit(token))
+        if "year" in _partition_columns(table):
+            # Rows of a year meet before they are written, so the number of files follows the data, not the tasks.
+            out = out.hint("rebalance", "year")
         out = out.observe(seen, F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
         out.write.mode("append").partitionBy(*_partition_columns(table)).parquet(self.path(table))
         metrics = seen.get
         return int(metrics["n"]), metrics["m"]
 
     def _commit(
-        self, token: str, files: DataFrame, written: dict[str, tuple[int, int | None]], n_files: int = 0, earlier: int = 0
+        self,
+        token: str,
+        files: DataFrame | None,
+        written: dict[str, tuple[int, int | None]],
+        n_files: int = 0,
+        earlier: int = 0,
+        merged: Sequence[str] = (),
     ) -> None:
         """Record the load's files, then write its marker as one file so it appears atomically."""
-        files.select("source_file").withColumn("load_id", F.lit(token)).write.mode("append").partitionBy(
-            "load_id"
-        ).parquet(self.path(LOADED_FILES))
+        if files is not None:
+            named = files.select("source_file").withColumn("load_id", F.lit(token))
+            named.write.mode("append").partitionBy("load_id").parquet(self.path(LOADED_FILES))
         marks = [("commit", "sequence", earlier + 1), ("files", "files", n_files)]
         marks += [("max_id", t, int(m)) for t, (_, m) in written.items() if m is not None]
-        marks += [("rows", t, n) for t, (n, _) in written.items()]
+        marks += [("rows", t, n) for t, (n, _) in written.items()] if not merged else [("merged", m, 1) for m in merged]
         marker = self.spark.createDataFrame(marks, "kind string, name string, value bigint").withColumn(
             "load_id", F.lit(token)
         )
@@ -196,13 +248,36 @@ class Warehouse:
 
         A file without rows keeps each table's columns and types in the table itself.
         """
-        for t in TABLES:
-            if not self._has_data(t):
-                columns = [f for f in TABLE_SCHEMAS[t].fields if f.name not in _partition_columns(t)]
-                folder = f"year=0/{DEFINITION}" if "year" in _partition_columns(t) else DEFINITION
+        records = {LOADS: LOAD_SCHEMA, HIDDEN: HIDDEN_SCHEMA}
+        for t, schema in {t: _stored_schema(t) for t in TABLES}.items() | records.items():
+            parts = _partition_columns(t) if t in TABLE_SCHEMAS else ["load_id"]
+            folder = f"year=0/{DEFINITION}" if "year" in parts else DEFINITION
+            if not path_exists(self.spark, f"{self.path(t)}/{folder}"):
+                columns = [f for f in schema.fields if f.name not in parts]
                 self.spark.createDataFrame([], StructType(columns)).write.parquet(f"{self.path(t)}/{folder}")
         self.register_views()
 
+    def _data_files(self, table: str, current: list[str]) -> int:
+        """How many data files a read of the whole table opens."""
+        stored_files = self._read_raw(table, _stored_schema(table)).inputFiles()
+        return sum(any(f"/load_id={t}/" in f for t in current) for f in stored_files)
+
+    def compact(self) -> DataFrame:
+        """Merge the files that many loads have left, without changing any row.
+
+        All visible rows are written again as one load, whose marker names the loads it merged;
+        so readers see the old files until it appears, and the new ones from then on. Loads that
+        finish meanwhile stay as they are. The records of files, loads and problem lines are kept.
+        Returns (table_name, row_count, files_before, files_after).
+        """
+        loads, current, _ = self.state()
+        token = _new_token()
+        before = {t: self._data_files(t, current) for t in TABLES}
+        written = {t: self._append(t, self.read(t, current=current).hint("rebalance"), token) for t in TABLES}
+        self._commit(token, None, written, earlier=len(loads), merged=current)
+        rows = [(t, written[t][0], before[t], self._data_files(t, [token])) for t in TABLES]
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
     def truncate(self) -> DataFrame:
         """Delete every row, facts before dimensions, keeping the table schemas.
 
@@ -221,6 +296,9 @@ class Warehouse:
         self.spark.createDataFrame([], LOADED_FILES_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
             "load_id"
         ).parquet(self.path(LOADED_FILES))
+        self.spark.createDataFrame([], HIDDEN_SCHEMA).write.mode("overwrite").options(**static).partitionBy("load_id").parquet(
+            self.path(HIDDEN)
+        )
         self.spark.createDataFrame([], PROBLEM_LINES_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
             "load_id"
         ).parquet(self.path(PROBLEM_LINES))
@@ -228,12 +306,12 @@ class Warehouse:
         return self.row_counts()
 
     def row_counts(self) -> DataFrame:
-        counts = [(t, self.read(t).count()) for t in TABLES]
+        counts = [(t, rows.count()) for t, rows in self.tables().items()]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def append_tables(self, tables: dict[str, DataFrame], files: DataFrame | None = None) -> DataFrame:
         """Store ready-made rows for some tables as one committed load (used by migrations)."""
-        token = uuid.uuid4().hex
+        token = _new_token()
         names = [t for t in TABLES if t in tables]
         written = {t: self._append(t, tables[t], token) for t in names}
         empty_files = self.spark.createDataFrame([], "source_file string")
@@ -248,9 +326,13 @@ class Warehouse:
         directories: Sequence[str] = DEFAULT_DIRECTORIES,
         deliveries: DataFrame | None = None,
         after_write: Callable[[str], None] | None = None,
+        set_aside: bool = False,
     ) -> DataFrame:
         """Load the selected files not loaded yet; returns (table_name, rows_added).
 
+        A line that lacks a required value stops the load before it writes anything; with
+        ``set_aside`` it is kept among the problem lines instead, and the others are loaded.
+
         ``deliveries`` (delivery_id) optionally restricts the load to some deliveries,
         such as one landing batch. Files are selected by the directory and name rules
         over all of ``files`` so that a redelivery is never loaded twice.
@@ -260,9 +342,9 @@ class Warehouse:
         scan = archive_scan(files, directories)
         if deliveries is not None:
             scan = scan.join(deliveries.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        committed, start = self.state()
+        loads, current, start = self.state()
         # What a load reads is stored once in the shared folder: lost executors cost no rework, and plans stay small.
-        todo = stored(number_files(scan.join(self.loaded_files(committed), "source_file", "left_anti")), "load-files")
+        todo = stored(number_files(scan.join(self.loaded_files(loads), "source_file", "left_anti")), "load-files")
         summary = todo.agg(
             F.count(F.lit(1)).alias("n"),
             F.first(F.when(F.col("year").isNull(), F.col("source_file")), ignorenulls=True).alias("bad"),
@@ -276,10 +358,10 @@ class Warehouse:
             raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
         # A load of a few deliveries skips the parts of the lines table that hold none of them.
         near = lines.where(F.col("delivery_id").between(summary["first"], summary["last"]))
-        return self._ingest_files(todo, near, committed, start, n_files, after_write)
+        return self._ingest_files(todo, near, (loads, current, start), n_files, after_write, set_aside)
 
     @staticmethod
-    def _check_staging(staging: DataFrame) -> int:
+    def check_staging(staging: DataFrame) -> int:
         """Count the staging lines, refusing the batch first if a required value is missing."""
         missing_any = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in REQUIRED_FIELDS])
         first_bad = F.when(missing_any, F.struct("source_file", "line_no", *REQUIRED_FIELDS))
@@ -296,19 +378,23 @@ class Warehouse:
         self,
         todo: DataFrame,
         lines: DataFrame,
-        committed: list[str],
-        start: dict[str, int],
+        state: tuple[list[str], list[str], dict[str, int]],
         n_files: int,
         after_write: Callable[[str], None] | None = None,
+        set_aside: bool = False,
+        replacing: bool = False,
     ) -> DataFrame:
         spark = self.spark
+        loads, current, start = state
         raw = lines.join(todo.select("delivery_id", "source_file", "dir_rank", "year", "batch_no", "file_seq"), "delivery_id")
         staging = clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
         unread = F.when(is_unreadable_amount("amount_text"), F.col("amount_text"))
-        staging = stored(staging.withColumn("amount_text", unread).drop("file_seq"), "load-staging")
-        n_lines = self._check_staging(staging)
-        token = uuid.uuid4().hex
-        present = {t: self.read(t, committed=committed) for t in TABLES}
+        staged = stored(staging.withColumn("amount_text", unread).drop("file_seq"), "load-staging")
+        lacking = missing_fields()
+        staging = staged.where(lacking == "") if set_aside else staged
+        n_lines = self.check_staging(staging)
+        token = _new_token()
+        present = {t: self.read(t, current=current) for t in TABLES}
 
         written: dict[str, tuple[int, int | None]] = {}
 
@@ -316,7 +402,7 @@ class Warehouse:
             written[table] = self._append(table, rows, token)
             if after_write is not None:
                 after_write(table)
-            return self.read(table, pending=token, committed=committed)
+            return self.read(table, pending=token, current=current)
 
         def together(*steps):
             """Run independent table writes as concurrent Spark jobs, in table order."""
@@ -343,16 +429,44 @@ class Warehouse:
         write("report_item", N.new_items(staging, line_keys, reports, start["report_item"]))
         if written["report_item"][0] != n_lines:
             raise RuntimeError(f"{n_lines} lines were staged but {written['report_item'][0]} items written; nothing is committed")
-        self._write_problem_lines(raw, staging, token)
-        self._commit(token, todo.select("source_file"), written, n_files, len(committed))
+        aside = staged.where(lacking != "").select("source_file", "line_no", "batch_no", F.lit("missing_fields").alias("problem"), lacking.alias("text"))
+        self._write_problem_lines(raw, staging, aside, token)
+        if replacing:
+            taken = todo.select("source_file", "delivery_id").withColumn("load_id", F.lit(token))
+            taken.write.mode("append").partitionBy("load_id").parquet(self.path(REPLACED))
+            held = self._rows("report_item", current).join(todo.select("source_file"), "source_file", "left_semi")
+            hidden = held.select("source_file", F.col("load_id").alias("hidden_load")).distinct().withColumn("load_id", F.lit(token))
+            hidden.write.mode("append").partitionBy("load_id").parquet(self.path(HIDDEN))
+        self._commit(token, todo.select("source_file"), written, n_files, len(loads))
         return spark.createDataFrame([(t, written[t][0]) for t in TABLES], "table_name string, rows_added bigint")
 
-    def _write_problem_lines(self, raw: DataFrame, staging: DataFrame, token: str) -> None:
-        """Keep the load's short lines with their raw text, and its unreadable amounts."""
+    def _write_problem_lines(self, raw: DataFrame, staging: DataFrame, aside: DataFrame, token: str) -> None:
+        """Keep the load's short lines with their raw text, its unreadable amounts, and the lines set aside."""
         place = ["source_file", "line_no", "batch_no"]
         short = raw.where(F.col("amount").isNull()).select(*place, F.lit("short_line").alias("problem"), F.concat_ws("\t", *FIELD_COLUMNS).alias("text"))
         unread = staging.where(F.col("amount_text").isNotNull()).select(*place, F.lit("amount_reject").alias("problem"), F.col("amount_text").alias("text"))
-        short.union(unread).withColumn("load_id", F.lit(token)).write.mode("append").partitionBy("load_id").parquet(self.path(PROBLEM_LINES))
+        short.union(unread).union(aside).withColumn("load_id", F.lit(token)).write.mode("append").partitionBy("load_id").parquet(self.path(PROBLEM_LINES))
+
+    def replace_files(self, files: DataFrame, lines: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTORIES) -> DataFrame:
+        """Put the last delivery of each loaded file in place of the one that is stored.
+
+        Only files with several deliveries are read. Their new items appear and their old ones
+        vanish with the load's marker; other items and all rows of the other tables stay, and
+        missing ones are added. Lines without a required value are set aside. A file whose last
+        delivery is already stored is left alone, so a second run changes nothing. Returns
+        (table_name, rows_added).
+        """
+        state = self.state()
+        last = last_deliveries(files, directories)
+        done = self._read_raw(REPLACED, REPLACED_SCHEMA).join(self.load_record().select("load_id").distinct(), "load_id", "left_semi")
+        due = last.join(self.loaded_files(state[0]).distinct(), "source_file", "left_semi").join(
+            done.select("source_file", "delivery_id"), ["source_file", "delivery_id"], "left_anti"
+        )
+        todo = stored(number_files(due), "load-files")
+        n_files = todo.count()
+        if not n_files:
+            return self.spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
+        return self._ingest_files(todo, lines, state, n_files, set_aside=True, replacing=True)
 
     def ingest_batches(self, files: DataFrame, lines: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTORIES) -> DataFrame:
         """One load per landing batch, in batch order; returns (batch_no, table_name, rows_added)."""

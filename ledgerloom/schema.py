@@ -34,6 +34,9 @@ EQUITY_DIRECTORIES = ("자본변동표", "자본변동표-연결")
 
 ALL_DIRECTORIES = DEFAULT_DIRECTORIES + EQUITY_DIRECTORIES
 
+# All directories in load order: changes in equity come before the balance sheets.
+LOAD_ORDER = DEFAULT_DIRECTORIES[:6] + EQUITY_DIRECTORIES + DEFAULT_DIRECTORIES[6:]
+
 # Report kinds in period order: first quarter, half year, third quarter, annual.
 REPORT_KINDS = ("1분기보고서", "반기보고서", "3분기보고서", "사업보고서")
 ANNUAL_REPORT = "사업보고서"

@@ -88,6 +88,22 @@ def archive_scan(files: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTOR
     )
 
 
+def last_deliveries(files: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTORIES) -> DataFrame:
+    """As archive_scan, for files delivered more than once, through their highest delivery_id."""
+    ranked = files.select(
+        "source_file", "delivery_id", "batch_no", directory_rank(directories).alias("dir_rank")
+    ).where((F.col("dir_rank") >= 0) & is_text_file())
+    last = ranked.groupBy("source_file", "dir_rank").agg(
+        F.max("delivery_id").alias("delivery_id"), F.max_by("batch_no", "delivery_id").alias("batch_no"), F.count(F.lit(1)).alias("n")
+    )
+    return last.where("n > 1").select("source_file", "delivery_id", "dir_rank", business_year().alias("year"), "batch_no")
+
+
+def missing_fields() -> Column:
+    """Names of the required fields that a cleaned line lacks, joined by commas; empty if it has all."""
+    return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS])
+
+
 def _field_count(prefix: str = "") -> Column:
     return sum((F.col(prefix + c).isNotNull().cast("int") for c in FIELD_COLUMNS), F.lit(0)).cast("int")
 
