@@ -6,9 +6,10 @@ encoded as a single bigint ``arrival = file_seq << 32 | line_no`` where file_seq
 numbers the load's files in order, so that "first line of a key" is a plain
 ``min(arrival)`` aggregate with map-side partial aggregation.
 
-Dense numbering is a prefix sum in two steps: rows within a block of at most 2^16
-consecutive arrivals, and the sizes of the blocks before it. Nothing is collected to the
-driver, and no task sorts the rows themselves beyond a block.
+Dense numbering is a prefix sum in three steps: rows within a block of at most 2^16
+consecutive arrivals, the sizes of the blocks before it in its range of 2^16 files, and the
+sizes of the ranges before that. Nothing is collected to the driver, no task sorts the rows
+themselves beyond a block, and none holds a number for every file.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 LINE_BITS = 32
 CHUNK_BITS = 16
+#: Blocks whose numbers agree but for these lower bits are one range: 2^16 files with up to 2^32 lines each.
+RANGE_BITS = 32
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -49,9 +52,14 @@ def running_offset(
     def before(sizes: str, window) -> Column:
         return F.coalesce(F.sum(sizes).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    # One row per block, at most one for each file and 2^16 lines of a load: two numbers each, summed in one window.
-    blocks = rows.groupBy("_ro_block").agg(F.sum("_ro_w").alias("_ro_n"))
-    base = blocks.select("_ro_block", before("_ro_n", Window.orderBy("_ro_block")).alias("_ro_base"))
+    # One row per block, at most one for each file and 2^16 lines of a load, and one per range of blocks.
+    blocks = rows.groupBy("_ro_block").agg(F.sum("_ro_w").alias("_ro_n")).withColumn("_ro_range", F.shiftright("_ro_block", RANGE_BITS))
+    ranges = blocks.groupBy("_ro_range").agg(F.sum("_ro_n").alias("_ro_n"))
+    first = ranges.select("_ro_range", before("_ro_n", Window.orderBy("_ro_range")).alias("_ro_first"))
+    in_range = before("_ro_n", Window.partitionBy("_ro_range").orderBy("_ro_block"))
+    base = blocks.withColumn("_ro_before", in_range).join(first, "_ro_range").select(
+        "_ro_block", (F.col("_ro_first") + F.col("_ro_before")).alias("_ro_base")
+    )
     in_block = before("_ro_w", Window.partitionBy("_ro_block").orderBy(*order_cols))
     return (
         rows.withColumn("_ro_own", in_block)
