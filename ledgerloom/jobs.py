@@ -37,11 +37,11 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.staging_rows(*_landing(spark, data_dir))
 
 
-def _staging_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staging_in_arrival_order(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     files, lines = _landing(spark, data_dir)
     scan = number_files(L.archive_scan(files))
     raw = lines.join(scan, "delivery_id")
-    return L.clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
+    return L.clean_lines(raw, keep=["file_seq", *keep]).withColumn("arrival", arrival("file_seq", "line_no"))
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -188,6 +188,11 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.financial_ratios(_staging_in_arrival_order(spark, data_dir))
 
 
+def prior_year_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual figures that a company changed afterwards, by the prior-year column of its next report."""
+    return A.prior_year_restatements(_staging_in_arrival_order(spark, data_dir, keep=("extra",)))
+
+
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(_staging(spark, data_dir))
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import clean_field, parse_amount
 from ledgerloom.operators.normalize import join_null_safe
 from ledgerloom.schema import AMOUNT_TYPE, ANNUAL_REPORT, REPORT_KINDS, REVENUE_ACCOUNT
 from ledgerloom.sources.landing import top_directory
@@ -346,3 +347,34 @@ def financial_ratios(staging: DataFrame) -> DataFrame:
         ratio("operating_income", "revenue").alias("operating_margin"),
         ratio("net_income", "equity").alias("return_on_equity"),
     )
+
+
+def prior_year_restatements(staging: DataFrame) -> DataFrame:
+    """Annual figures that a later report states differently in its prior-year column.
+
+    ``staging`` needs the columns arrival and extra (the fields after the thirteenth, as text):
+    the first of them is the figure of the year before. Of several lines for a figure the first
+    to arrive counts, separately for the current and the prior figure. Lines for an earlier year
+    and lines without an account code are left out. NULLs in the key are equal.
+    """
+    earlier = F.coalesce(_period_year() < F.col("year"), F.lit(False))
+    annual = staging.where((F.col("report_kind") == ANNUAL_REPORT) & F.col("account_code").isNotNull() & ~earlier)
+    prior = parse_amount(clean_field(F.get("extra", F.lit(0))))
+    lines = annual.select(*ANNUAL_KEY, "year", "arrival", F.col("amount").alias("current"), prior.alias("prior"))
+
+    def first_known(figure: str) -> Column:
+        return F.min_by(figure, F.when(F.col(figure).isNotNull(), F.col("arrival"))).alias(figure)
+
+    figures = lines.groupBy(*ANNUAL_KEY, "year").agg(first_known("current"), first_known("prior"))
+    reported = figures.where(F.col("current").isNotNull()).select(
+        *ANNUAL_KEY, (F.col("year") + 1).alias("year"), F.col("current").alias("reported_amount")
+    )
+    restated = figures.where(F.col("prior").isNotNull()).select(*ANNUAL_KEY, "year", F.col("prior").alias("restated_amount"))
+    both = join_null_safe(restated, reported, [*ANNUAL_KEY, "year"]).where("restated_amount <> reported_amount")
+    return both.select(
+        *ANNUAL_KEY,
+        "year",
+        "reported_amount",
+        "restated_amount",
+        (F.col("restated_amount") - F.col("reported_amount")).cast(AMOUNT_TYPE).alias("difference"),
+    )

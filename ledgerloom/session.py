@@ -39,12 +39,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/ledgerloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of df with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once as Parquet in the shared folder and read it back.
 

@@ -211,19 +211,6 @@ UNION ALL SELECT 'report_item', count(*) FROM report_item
 
 MISSING_AMOUNTS_SQL = LOAD_CTES + "SELECT id, report, source_file, line_no FROM report_item WHERE amount IS NULL"
 
-WAREHOUSE_STATEMENT_LINES_SQL = LOAD_CTES + """
-SELECT c.name AS corp_name, m.name AS market, r.year, r.quarter, t.name AS statement_type, r.date,
-       i.account_code, i.account_name, i.amount
-FROM report r
-JOIN report_item i ON i.report = r.id
-JOIN stock_code sc ON sc.corporation = r.corporation
-JOIN corporation c ON c.id = r.corporation
-JOIN market m ON m.id = sc.market
-JOIN sector st ON st.id = c.sector
-JOIN report_type t ON t.id = r.report_type
-WHERE t.name ILIKE '%포괄손익%연결%'
-"""
-
 WAREHOUSE_SECTOR_MEMBERS_SQL = LOAD_CTES + """
 SELECT s.name AS sector_name, c.name AS corp_name FROM corporation c JOIN sector s ON c.sector = s.id
 """

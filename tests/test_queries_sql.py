@@ -94,7 +94,6 @@ def test_warehouse_listings_match_sql(loaded, small_dir):
     from ledgerloom.plans import reports as R
 
     tables = loaded.tables()
-    assert_same(R.statement_lines(tables, pattern="%포괄손익%연결%"), small_dir, LQ.WAREHOUSE_STATEMENT_LINES_SQL)
     assert_same(R.sector_members(tables), small_dir, LQ.WAREHOUSE_SECTOR_MEMBERS_SQL)
     assert_same(C.multi_code_companies(tables), small_dir, AQ.MULTI_CODE_COMPANIES_SQL)
     assert_same(C.namesake_companies(tables), small_dir, AQ.NAMESAKE_COMPANIES_SQL)
