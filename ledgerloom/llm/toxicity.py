@@ -35,7 +35,7 @@ LEAST_WEIGHT = 3.0
 LEAST_SURPRISE = 16.0
 REJECTED_SCORE = 0.7
 #: Words that a worker remembers as telling nothing.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 
 SEED_INSULTS = (
     "idiot idiots moron morons stupid loser losers pathetic scum trash worthless disgusting clown vermin imbecile "
