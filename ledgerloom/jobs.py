@@ -8,11 +8,15 @@ folder and return what they read back, so they never touch the inputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import analytics as A
 from ledgerloom.operators import companies as C
 from ledgerloom.operators import deliveries as D
+from ledgerloom.operators import figures as T
 from ledgerloom.operators import quality as Q
 from ledgerloom.operators.identity import company_identity_groups as identity_groups
 from ledgerloom.operators.ids import arrival, number_files
@@ -20,6 +24,7 @@ from ledgerloom.operators.normalize import new_sectors
 from ledgerloom.plans import reports as R
 from ledgerloom.plans.fresh import fresh_tables
 from ledgerloom.plans.migrate import migrate_into, old_store_tables, read_old_store
+from ledgerloom.plans.together import ingest_together
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.schema import LOAD_ORDER, TABLES
 from ledgerloom.session import scratch_path
@@ -39,7 +44,7 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staging_in_arrival_order(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     files, lines = _landing(spark, data_dir)
-    scan = number_files(L.archive_scan(files))
+    scan = number_files(L.archive_scan(files)).join(files.select("delivery_id", "delivered_at"), "delivery_id")
     raw = lines.join(scan, "delivery_id")
     return L.clean_lines(raw, keep=["file_seq", *keep]).withColumn("arrival", arrival("file_seq", "line_no"))
 
@@ -193,6 +198,16 @@ def prior_year_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.prior_year_restatements(_staging_in_arrival_order(spark, data_dir, keep=("extra",)))
 
 
+def quarterly_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash flows of single quarters, from amounts reported since the start of the fiscal year."""
+    return T.quarterly_cash_flows(_staging_in_arrival_order(spark, data_dir))
+
+
+def point_in_time_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual figures with the time span in which each was the newest one delivered."""
+    return T.point_in_time_figures(_staging_in_arrival_order(spark, data_dir, keep=("delivered_at",)))
+
+
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(_staging(spark, data_dir))
 
@@ -329,12 +344,14 @@ def ingest_onto_old_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- streaming
 MANIFEST_PATTERN = "filing_files.parquet"
+LINES_PATTERN = "filing_lines.parquet"
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     stream = S.delivery_stream(spark, data_dir, MANIFEST_PATTERN)
-    query = S.stream_ingest(stream, lambda: _landing(spark, data_dir)[1], wh, scratch_path(spark, "stream-checkpoint"))
+    arriving = S.line_stream(spark, data_dir, LINES_PATTERN)
+    query = S.stream_ingest(stream, arriving, lambda: _landing(spark, data_dir), wh, scratch_path(spark, "stream-checkpoint"))
     query.awaitTermination()
     return wh.row_counts()
 
@@ -402,3 +419,26 @@ def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, _ = _with_all_statements(spark, data_dir)
     wh.replace_files(files, lines, LOAD_ORDER)
     return D.delivery_changes(files, lines, LOAD_ORDER)
+
+
+def ingest_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the odd landing batches and the whole landing zone at the same time; count rows and different ids."""
+    files, lines = _landing(spark, data_dir)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    chosen = L.archive_scan(files)
+    ingest_together(wh, files, lines, [chosen.where("batch_no % 2 <> 0"), None])
+    counts = [
+        rows.agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
+        for t, rows in wh.tables().items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def roll_back_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the later half of the loads, one per landing batch, then load their batches again."""
+    wh = _loaded_by_batch(spark, data_dir)
+    before = wh.row_counts().withColumnRenamed("row_count", "rows_before")
+    after = wh.roll_back(wh.history().count() // 2).withColumnRenamed("row_count", "rows_after")
+    wh.ingest_batches(*_landing(spark, data_dir))
+    reloaded = wh.row_counts().withColumnRenamed("row_count", "rows_reloaded")
+    return before.join(after, "table_name").join(reloaded, "table_name")

@@ -293,14 +293,15 @@ def repeated_lines(staging: DataFrame) -> DataFrame:
     return grouped.where(F.col("copies") >= 2)
 
 
-def _period_year() -> Column:
+def period_year() -> Column:
+    """Year of the closing date, NULL if its first four characters are no number."""
     head = F.substring("period_end", 1, 4)
     return F.when(head.rlike(r"\A[0-9]{4}\z"), head.cast("int"))
 
 
 def restated_lines(staging: DataFrame) -> DataFrame:
     """Lines whose closing date lies in a year before their file's business year."""
-    with_year = staging.select("source_file", "line_no", "year", _period_year().alias("period_year"))
+    with_year = staging.select("source_file", "line_no", "year", period_year().alias("period_year"))
     return with_year.where(F.col("period_year") < F.col("year"))
 
 
@@ -324,7 +325,7 @@ def financial_ratios(staging: DataFrame) -> DataFrame:
     to arrive counts, so repeated lines never add up. Lines for an earlier year are left
     out. A ratio is NULL when a part is missing or its divisor is 0.
     """
-    earlier = F.coalesce(_period_year() < F.col("year"), F.lit(False))
+    earlier = F.coalesce(period_year() < F.col("year"), F.lit(False))
     annual = staging.where(
         (F.col("report_kind") == ANNUAL_REPORT) & (F.col("currency") == "KRW") & F.col("amount").isNotNull() & ~earlier
     )
@@ -357,7 +358,7 @@ def prior_year_restatements(staging: DataFrame) -> DataFrame:
     to arrive counts, separately for the current and the prior figure. Lines for an earlier year
     and lines without an account code are left out. NULLs in the key are equal.
     """
-    earlier = F.coalesce(_period_year() < F.col("year"), F.lit(False))
+    earlier = F.coalesce(period_year() < F.col("year"), F.lit(False))
     annual = staging.where((F.col("report_kind") == ANNUAL_REPORT) & F.col("account_code").isNotNull() & ~earlier)
     prior = parse_amount(clean_field(F.get("extra", F.lit(0))))
     lines = annual.select(*ANNUAL_KEY, "year", "arrival", F.col("amount").alias("current"), prior.alias("prior"))

@@ -3,23 +3,28 @@
 Layout under ``root``::
 
     <table>/load_id=<token>/part-*.parquet          market ... report
-    report_item/year=<y>/load_id=<token>/part-*.parquet
+    report_item/load_id=<token>/year=<y>/part-*.parquet
     _loaded_files/load_id=<token>/part-*.parquet     source files a load read
     _problem_lines/load_id=<token>/part-*.parquet    lines a load set aside, amounts it could not read
-    _loads/load_id=<token>/part-0.parquet            commit marker of a load
+    _loads/sequence=<n>/part-0.parquet               commit marker of the n-th load
+    _writing/<token>/...                             what a load is still writing
 
 Every load writes its new rows under a fresh ``load_id`` token, dimensions first
 (independent ones as concurrent Spark jobs), then reports, then items, then the names of the files it read (in parallel, as
 many files as the writing tasks make), and finally a commit marker: one small
-single-file write with each table's largest id, which appears atomically. Readers
+file with each table's largest id, moved into place in one step. Readers
 only see loads that have a marker, so a load that stops part way leaves nothing
 visible and a restart simply runs it again under a new token. Rows already stored never change: a natural key
 that is stored keeps its row and id, and new rows continue the numbering.
 
-Three things can take rows out of sight, each in one step with the marker of the load that
-brings what takes their place. Compaction writes all visible rows again and names the loads
-it merged. A file that is delivered again hides its earlier items (``_hidden_items``). Both
-leave the old files where they are, so a reader that has begun is not disturbed.
+Markers are numbered without gaps, and a number is taken only once. Loads may therefore run
+at the same time: one that finds the number after the state it began with taken has been
+overtaken, and writes its rows again on top of what the other load stored.
+
+Three things take rows out of sight, each in one step with a marker. Compaction writes all
+visible rows again and names the loads it merged. A file that is delivered again hides its
+earlier items (``_hidden_items``). A roll-back names the loads it undoes. All leave the old
+files where they are, so a reader that has begun is not disturbed.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,10 +43,12 @@ from ledgerloom.operators import normalize as N
 from ledgerloom.functions.text import is_unreadable_amount
 from ledgerloom.operators.ids import arrival, number_files
 from ledgerloom.schema import DEFAULT_DIRECTORIES, FIELD_COLUMNS, REQUIRED_FIELDS, TABLE_SCHEMAS, TABLES
-from ledgerloom.session import list_dir, path_exists, stored
+from ledgerloom.session import list_dir, path_exists, publish, stored
 from ledgerloom.sources.landing import archive_scan, clean_lines, last_deliveries, missing_fields
 
 LOADS = "_loads"
+#: Where loads write, each in a folder of its own, before they move the result into place.
+WRITING = "_writing"
 LOADED_FILES = "_loaded_files"
 PROBLEM_LINES = "_problem_lines"
 #: Items that no longer count: all that a load stored for a file (hidden_load, source_file).
@@ -69,6 +77,7 @@ LOAD_SCHEMA = StructType(
         StructField("name", StringType()),
         StructField("value", LongType()),
         StructField("load_id", StringType()),
+        StructField("sequence", LongType()),
     ]
 )
 
@@ -82,8 +91,25 @@ class LoadRefused(ValueError):
     """A batch lacks a required value; nothing was written."""
 
 
+class Overtaken(RuntimeError):
+    """Another load finished since this one read the state of the warehouse; nothing was committed."""
+
+
+class State(NamedTuple):
+    """What a load builds on."""
+
+    loads: list[str]
+    """Tokens of finished loads that are not undone."""
+    current: list[str]
+    """Those of them whose rows are not merged into later ones."""
+    top: dict[str, int]
+    """Largest stored id per table."""
+    version: int
+    """Number of the last commit marker."""
+
+
 def _partition_columns(table: str) -> list[str]:
-    return ["year", "load_id"] if table == "report_item" else ["load_id"]
+    return {"report_item": ["load_id", "year"], LOADS: ["sequence"]}.get(table, ["load_id"])
 
 
 def _stored_schema(table: str) -> StructType:
@@ -114,27 +140,29 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def load_record(self) -> DataFrame:
-        """Commit markers of all finished loads: (kind, name, value, load_id)."""
-        return self._read_raw(LOADS, LOAD_SCHEMA)
+        """Commit markers of all finished loads that are not undone: (kind, name, value, load_id, sequence)."""
+        marks = self._read_raw(LOADS, LOAD_SCHEMA)
+        undone = marks.where("kind = 'undone'").select(F.col("name").alias("load_id"))
+        return marks.join(undone, "load_id", "left_anti").select(*LOAD_SCHEMA.fieldNames())
 
     def committed_loads(self) -> list[str]:
         """Tokens of finished loads; one per load, so the list stays small."""
         return [r[0] for r in self.load_record().select("load_id").distinct().collect()]
 
-    def state(self) -> tuple[list[str], list[str], dict[str, int]]:
-        """(tokens of finished loads, those whose rows are not merged into later ones, largest stored id per table).
-
-        The markers hold a few rows per load, so the result stays small.
-        """
-        marks = self.load_record().where(F.col("kind").isin("commit", "max_id", "merged"))
-        rows = marks.groupBy("load_id", "kind", "name").agg(F.max("value").alias("m")).collect()
+    def state(self) -> State:
+        """The finished loads and largest ids; a few rows per load, so the result stays small."""
+        marks = self._read_raw(LOADS, LOAD_SCHEMA).where(F.col("kind").isin("commit", "max_id", "merged", "undone"))
+        rows = marks.groupBy("load_id", "kind", "name").agg(F.max("value").alias("m"), F.max("sequence").alias("sequence")).collect()
+        version = max((r["sequence"] for r in rows), default=0)
+        undone = {r["name"] for r in rows if r["kind"] == "undone"}
+        rows = [r for r in rows if r["load_id"] not in undone]
         loads = sorted({r["load_id"] for r in rows})
         merged = {r["name"] for r in rows if r["kind"] == "merged"}
         top: dict[str, int] = {t: 0 for t in TABLES}
         for r in rows:
             if r["kind"] == "max_id" and r["m"] is not None:
                 top[r["name"]] = max(top[r["name"]], int(r["m"]))
-        return loads, [t for t in loads if t not in merged], top
+        return State(loads, [t for t in loads if t not in merged], top, version)
 
     def _rows(self, table: str, current: list[str]) -> DataFrame:
         """Rows of these loads that are not hidden, with the load that brought them."""
@@ -151,11 +179,11 @@ class Warehouse:
 
         ``current`` may pass the tokens of the loads to read when the caller has them.
         """
-        visible = (self.state()[1] if current is None else current) + ([pending] if pending else [])
+        visible = (self.state().current if current is None else current) + ([pending] if pending else [])
         return self._rows(table, visible).select(*TABLE_SCHEMAS[table].fieldNames())
 
     def tables(self) -> dict[str, DataFrame]:
-        current = self.state()[1]
+        current = self.state().current
         return {t: self.read(t, current=current) for t in TABLES}
 
     def loaded_files(self, committed: list[str] | None = None) -> DataFrame:
@@ -178,7 +206,7 @@ class Warehouse:
             return F.coalesce(F.max(F.when((F.col("kind") == kind) & (F.col("name") == name), F.col("value"))), F.lit(0))
 
         loads = record.groupBy("load_id").agg(
-            figure("commit", "sequence").alias("_sequence"),
+            F.max("sequence").alias("_sequence"),
             figure("files", "files").alias("files"),
             *[figure("rows", t).alias(f"{t}_rows") for t in TABLES],
         )
@@ -197,13 +225,23 @@ class Warehouse:
             if t == "report_item":
                 out_of_sight = f"""
                   AND NOT EXISTS (
-                    SELECT 1 FROM {hidden} h JOIN {loads} c ON c.load_id = h.load_id AND c.kind = 'commit'
+                    SELECT 1 FROM {hidden} h JOIN marks c ON c.load_id = h.load_id AND c.kind = 'commit'
                     WHERE h.source_file = r.source_file AND h.hidden_load = r.load_id)"""
             self.spark.sql(f"""
                 CREATE OR REPLACE VIEW {t} AS
+                WITH marks AS (
+                  SELECT * FROM {loads} m
+                  WHERE NOT EXISTS (SELECT 1 FROM {loads} u WHERE u.name = m.load_id AND u.kind = 'undone'))
                 SELECT {", ".join(TABLE_SCHEMAS[t].fieldNames())} FROM parquet.`{self.path(t)}` r
-                WHERE EXISTS (SELECT 1 FROM {loads} c WHERE c.load_id = r.load_id AND c.kind = 'commit')
-                  AND NOT EXISTS (SELECT 1 FROM {loads} m WHERE m.name = r.load_id AND m.kind = 'merged'){out_of_sight}""")
+                WHERE EXISTS (SELECT 1 FROM marks c WHERE c.load_id = r.load_id AND c.kind = 'commit')
+                  AND NOT EXISTS (SELECT 1 FROM marks m WHERE m.name = r.load_id AND m.kind = 'merged'){out_of_sight}""")
+
+    def _put(self, table: str, rows: DataFrame, token: str) -> None:
+        """Add a load's rows to a table as one folder; no rows leave none."""
+        place = f"{self.path(WRITING)}/{token}/{table}"
+        rows.withColumn("load_id", F.lit(token)).write.partitionBy(*_partition_columns(table)).parquet(place)
+        if path_exists(self.spark, f"{place}/load_id={token}"):
+            publish(self.spark, f"{place}/load_id={token}", f"{self.path(table)}/load_id={token}")
 
     def _append(self, table: str, rows: DataFrame, token: str) -> tuple[int, int | None]:
         """Append rows under the load's token; returns (rows written, largest id).
@@ -212,35 +250,43 @@ class Warehouse:
         """
         cols = TABLE_SCHEMAS[table].fieldNames()
         seen = Observation()
-        out = rows.select(*cols).withColumn("load_id", F.lit(token))
+        out = rows.select(*cols)
         if "year" in _partition_columns(table):
             # Rows of a year meet before they are written, so the number of files follows the data, not the tasks.
             out = out.hint("rebalance", "year")
         out = out.observe(seen, F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
-        out.write.mode("append").partitionBy(*_partition_columns(table)).parquet(self.path(table))
+        self._put(table, out, token)
         metrics = seen.get
         return int(metrics["n"]), metrics["m"]
 
     def _commit(
         self,
         token: str,
-        files: DataFrame | None,
-        written: dict[str, tuple[int, int | None]],
+        version: int,
+        files: DataFrame | None = None,
+        written: dict[str, tuple[int, int | None]] | None = None,
         n_files: int = 0,
-        earlier: int = 0,
         merged: Sequence[str] = (),
+        undone: Sequence[str] = (),
     ) -> None:
-        """Record the load's files, then write its marker as one file so it appears atomically."""
+        """Record the load's files, then move its marker into place right after number ``version``.
+
+        Raises Overtaken if another load has taken that place; the rows then stay invisible.
+        """
         if files is not None:
-            named = files.select("source_file").withColumn("load_id", F.lit(token))
-            named.write.mode("append").partitionBy("load_id").parquet(self.path(LOADED_FILES))
-        marks = [("commit", "sequence", earlier + 1), ("files", "files", n_files)]
+            self._put(LOADED_FILES, files.select("source_file"), token)
+        written = written or {}
+        marks = [("commit", "load", 1), ("files", "files", n_files)]
         marks += [("max_id", t, int(m)) for t, (_, m) in written.items() if m is not None]
         marks += [("rows", t, n) for t, (n, _) in written.items()] if not merged else [("merged", m, 1) for m in merged]
+        marks += [("undone", u, 1) for u in undone]
         marker = self.spark.createDataFrame(marks, "kind string, name string, value bigint").withColumn(
             "load_id", F.lit(token)
         )
-        marker.coalesce(1).write.mode("append").partitionBy("load_id").parquet(self.path(LOADS))
+        ready = f"{self.path(WRITING)}/{token}/{LOADS}"
+        marker.coalesce(1).write.parquet(ready)
+        if not publish(self.spark, ready, f"{self.path(LOADS)}/sequence={version + 1}"):
+            raise Overtaken(f"load number {version + 1} was taken by another load")
 
     # ------------------------------------------------------------- lifecycle
     def create(self) -> None:
@@ -250,8 +296,8 @@ class Warehouse:
         """
         records = {LOADS: LOAD_SCHEMA, HIDDEN: HIDDEN_SCHEMA}
         for t, schema in {t: _stored_schema(t) for t in TABLES}.items() | records.items():
-            parts = _partition_columns(t) if t in TABLE_SCHEMAS else ["load_id"]
-            folder = f"year=0/{DEFINITION}" if "year" in parts else DEFINITION
+            parts = _partition_columns(t)
+            folder = {"report_item": f"{DEFINITION}/year=0", LOADS: "sequence=0"}.get(t, DEFINITION)
             if not path_exists(self.spark, f"{self.path(t)}/{folder}"):
                 columns = [f for f in schema.fields if f.name not in parts]
                 self.spark.createDataFrame([], StructType(columns)).write.parquet(f"{self.path(t)}/{folder}")
@@ -267,27 +313,73 @@ class Warehouse:
 
         All visible rows are written again as one load, whose marker names the loads it merged;
         so readers see the old files until it appears, and the new ones from then on. Loads that
-        finish meanwhile stay as they are. The records of files, loads and problem lines are kept.
+        finish meanwhile stay as they are; if one of them took rows out of sight, the merge is
+        done anew. The records of files, loads and problem lines are kept.
         Returns (table_name, row_count, files_before, files_after).
         """
-        loads, current, _ = self.state()
+        began = self.state()
+        current = began.current
         token = _new_token()
         before = {t: self._data_files(t, current) for t in TABLES}
         written = {t: self._append(t, self.read(t, current=current).hint("rebalance"), token) for t in TABLES}
-        self._commit(token, None, written, earlier=len(loads), merged=current)
+        version = began.version
+        while True:
+            try:
+                self._commit(token, version, written=written, merged=current)
+                break
+            except Overtaken:
+                now = self.state()
+                if not self._only_added(began, now):
+                    return self.compact()
+                version = now.version
         rows = [(t, written[t][0], before[t], self._data_files(t, [token])) for t in TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint, files_before bigint, files_after bigint")
 
+    def _only_added(self, before: State, now: State) -> bool:
+        """Whether the loads finished since ``before`` left all rows in sight that it shows."""
+        new = [t for t in now.loads if t not in set(before.loads)]
+        hidden = self._read_raw(HIDDEN, HIDDEN_SCHEMA).where(F.col("load_id").isin(*new) if new else F.lit(False))
+        return set(before.current) <= set(now.current) and hidden.isEmpty()
+
+    def roll_back(self, keep: int) -> DataFrame:
+        """Undo every load after number ``keep`` of ``history()``, in all tables at once.
+
+        Rows, files and problem lines of those loads vanish with one marker, and what they had
+        merged or hidden is in sight again. Ids continue from what is left, so loading the same
+        batches again gives the same tables. Returns (table_name, row_count).
+        """
+        if keep < 0:
+            raise ValueError("the number of loads to keep must not be negative")
+        while True:
+            version = self.state().version
+            marks = self.load_record().groupBy("load_id").agg(
+                F.max("sequence").alias("sequence"),
+                F.max(F.when(F.col("kind") == "files", F.col("value"))).alias("files"),
+                F.max(F.col("kind") == "undone").alias("roll_back"),
+            )
+            done = marks.orderBy("sequence").collect()  # one row per load
+            numbered = [r["sequence"] for r in done if r["files"]]
+            if keep >= len(numbered):
+                return self.row_counts()
+            undone = [r["load_id"] for r in done if r["sequence"] >= numbered[keep] and not r["roll_back"]]
+            try:
+                self._commit(_new_token(), version, undone=undone)
+                return self.row_counts()
+            except Overtaken:
+                continue
+
     def truncate(self) -> DataFrame:
         """Delete every row, facts before dimensions, keeping the table schemas.
 
+        Unlike loads, it must not run beside another writer, since it removes files.
+
         The commit markers go first, which hides all rows at once; the tables and the
         record of loaded files are then emptied one by one. Returns (table_name,
         row_count) read back afterwards.
         """
         static = {"partitionOverwriteMode": "static"}
         self.spark.createDataFrame([], LOAD_SCHEMA).write.mode("overwrite").options(**static).partitionBy(
-            "load_id"
+            "sequence"
         ).parquet(self.path(LOADS))
         for t in reversed(TABLES):
             self.spark.createDataFrame([], _stored_schema(t)).write.mode("overwrite").options(**static).partitionBy(
@@ -310,12 +402,15 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def append_tables(self, tables: dict[str, DataFrame], files: DataFrame | None = None) -> DataFrame:
-        """Store ready-made rows for some tables as one committed load (used by migrations)."""
-        token = _new_token()
+        """Store ready-made rows for some tables as one committed load (used by migrations).
+
+        Their ids are fixed, so the load is given up (Overtaken) if another one finishes meanwhile.
+        """
+        token, version = _new_token(), self.state().version
         names = [t for t in TABLES if t in tables]
         written = {t: self._append(t, tables[t], token) for t in names}
         empty_files = self.spark.createDataFrame([], "source_file string")
-        self._commit(token, files if files is not None else empty_files, written, earlier=len(self.committed_loads()))
+        self._commit(token, version, files if files is not None else empty_files, written)
         return self.spark.createDataFrame([(t, written[t][0]) for t in names], "table_name string, rows_added bigint")
 
     # ------------------------------------------------------------------ loads
@@ -327,9 +422,13 @@ class Warehouse:
         deliveries: DataFrame | None = None,
         after_write: Callable[[str], None] | None = None,
         set_aside: bool = False,
+        late_lines: bool = False,
     ) -> DataFrame:
         """Load the selected files not loaded yet; returns (table_name, rows_added).
 
+        With ``late_lines`` files that are loaded are looked at again, and lines of theirs that
+        have landed since are added; a replaced file stays as it is.
+
         A line that lacks a required value stops the load before it writes anything; with
         ``set_aside`` it is kept among the problem lines instead, and the others are loaded.
 
@@ -337,19 +436,28 @@ class Warehouse:
         such as one landing batch. Files are selected by the directory and name rules
         over all of ``files`` so that a redelivery is never loaded twice.
         ``after_write`` is called with each table name once its rows are written.
+        Other loads may run at the same time. If one finishes first, the rows of this load are
+        written again on top of it, without files that the other has loaded.
         """
         spark = self.spark
         scan = archive_scan(files, directories)
         if deliveries is not None:
             scan = scan.join(deliveries.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        loads, current, start = self.state()
+        state = self.state()
         # What a load reads is stored once in the shared folder: lost executors cost no rework, and plans stay small.
-        todo = stored(number_files(scan.join(self.loaded_files(loads), "source_file", "left_anti")), "load-files")
+        loaded = self.loaded_files(state.loads).distinct()
+        if late_lines:
+            scan = scan.join(loaded.withColumn("known", F.lit(True)), "source_file", "left").fillna(False, "known")
+            scan = scan.join(self._replaced().select("source_file").distinct(), "source_file", "left_anti")
+        else:
+            scan = scan.join(loaded, "source_file", "left_anti").withColumn("known", F.lit(False))
+        todo = stored(number_files(scan), "load-files")
         summary = todo.agg(
             F.count(F.lit(1)).alias("n"),
             F.first(F.when(F.col("year").isNull(), F.col("source_file")), ignorenulls=True).alias("bad"),
             F.min("delivery_id").alias("first"),
             F.max("delivery_id").alias("last"),
+            F.count_if("known").alias("known"),
         ).first()
         n_files = summary["n"]
         if n_files == 0:
@@ -358,7 +466,29 @@ class Warehouse:
             raise LoadRefused(f"file name does not start with a business year: {summary['bad']}")
         # A load of a few deliveries skips the parts of the lines table that hold none of them.
         near = lines.where(F.col("delivery_id").between(summary["first"], summary["last"]))
-        return self._ingest_files(todo, near, (loads, current, start), n_files, after_write, set_aside)
+        if not summary["known"]:
+            return self._ingest_files(todo, near, state, n_files, after_write, set_aside)
+        near = stored(self._not_stored(near, todo, state), "load-late-lines")
+        if summary["known"] == n_files and near.isEmpty():
+            return spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
+        try:
+            return self._ingest_files(todo, near, state, n_files, after_write, set_aside, late_lines=True)
+        except Overtaken:
+            return self.ingest(files, lines, directories, deliveries, after_write, set_aside, late_lines)
+
+    def _not_stored(self, lines: DataFrame, todo: DataFrame, state: State) -> DataFrame:
+        """Lines of these files that are neither among the items nor among the lines set aside."""
+        known = todo.where("known").select("source_file", "delivery_id")
+        items = self.read("report_item", current=state.current).select("source_file", "line_no")
+        aside = self.problem_lines().where("problem <> 'amount_reject'").select("source_file", "line_no")
+        seen = items.union(aside).join(known, "source_file").select("delivery_id", "line_no")
+        own = lines.join(todo.select("delivery_id"), "delivery_id", "left_semi")
+        return own.join(seen, ["delivery_id", "line_no"], "left_anti")
+
+    def _replaced(self) -> DataFrame:
+        """(source_file, delivery_id) of deliveries that took the place of a file's first one."""
+        kept = self._read_raw(REPLACED, REPLACED_SCHEMA)
+        return kept.join(self.load_record().select("load_id").distinct(), "load_id", "left_semi").select("source_file", "delivery_id")
 
     @staticmethod
     def check_staging(staging: DataFrame) -> int:
@@ -378,18 +508,47 @@ class Warehouse:
         self,
         todo: DataFrame,
         lines: DataFrame,
-        state: tuple[list[str], list[str], dict[str, int]],
+        state: State,
         n_files: int,
         after_write: Callable[[str], None] | None = None,
         set_aside: bool = False,
         replacing: bool = False,
+        late_lines: bool = False,
     ) -> DataFrame:
-        spark = self.spark
-        loads, current, start = state
+        """Clean the files' lines once, then store them; again if another load finishes first."""
         raw = lines.join(todo.select("delivery_id", "source_file", "dir_rank", "year", "batch_no", "file_seq"), "delivery_id")
         staging = clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
         unread = F.when(is_unreadable_amount("amount_text"), F.col("amount_text"))
         staged = stored(staging.withColumn("amount_text", unread).drop("file_seq"), "load-staging")
+        while True:
+            try:
+                return self._store_lines(todo, raw, staged, state, n_files, after_write, set_aside, replacing)
+            except Overtaken:
+                if replacing or late_lines:
+                    raise  # what these loads read depends on what is stored
+                state = self.state()
+                left = todo.join(self.loaded_files(state.loads), "source_file", "left_anti")
+                todo = stored(left, "load-files")
+                n_files = todo.count()
+                if not n_files:
+                    return self.spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
+                raw = raw.join(todo.select("source_file"), "source_file", "left_semi")
+                staged = stored(staged.join(todo.select("source_file"), "source_file", "left_semi"), "load-staging")
+
+    def _store_lines(
+        self,
+        todo: DataFrame,
+        raw: DataFrame,
+        staged: DataFrame,
+        state: State,
+        n_files: int,
+        after_write: Callable[[str], None] | None,
+        set_aside: bool,
+        replacing: bool,
+    ) -> DataFrame:
+        """Write the staged lines and the rows they need on top of ``state``, and commit them."""
+        spark = self.spark
+        current, start = state.current, state.top
         lacking = missing_fields()
         staging = staged.where(lacking == "") if set_aside else staged
         n_lines = self.check_staging(staging)
@@ -432,12 +591,10 @@ class Warehouse:
         aside = staged.where(lacking != "").select("source_file", "line_no", "batch_no", F.lit("missing_fields").alias("problem"), lacking.alias("text"))
         self._write_problem_lines(raw, staging, aside, token)
         if replacing:
-            taken = todo.select("source_file", "delivery_id").withColumn("load_id", F.lit(token))
-            taken.write.mode("append").partitionBy("load_id").parquet(self.path(REPLACED))
+            self._put(REPLACED, todo.select("source_file", "delivery_id"), token)
             held = self._rows("report_item", current).join(todo.select("source_file"), "source_file", "left_semi")
-            hidden = held.select("source_file", F.col("load_id").alias("hidden_load")).distinct().withColumn("load_id", F.lit(token))
-            hidden.write.mode("append").partitionBy("load_id").parquet(self.path(HIDDEN))
-        self._commit(token, todo.select("source_file"), written, n_files, len(loads))
+            self._put(HIDDEN, held.select("source_file", F.col("load_id").alias("hidden_load")).distinct(), token)
+        self._commit(token, state.version, todo.where("NOT known"), written, n_files)
         return spark.createDataFrame([(t, written[t][0]) for t in TABLES], "table_name string, rows_added bigint")
 
     def _write_problem_lines(self, raw: DataFrame, staging: DataFrame, aside: DataFrame, token: str) -> None:
@@ -445,7 +602,7 @@ class Warehouse:
         place = ["source_file", "line_no", "batch_no"]
         short = raw.where(F.col("amount").isNull()).select(*place, F.lit("short_line").alias("problem"), F.concat_ws("\t", *FIELD_COLUMNS).alias("text"))
         unread = staging.where(F.col("amount_text").isNotNull()).select(*place, F.lit("amount_reject").alias("problem"), F.col("amount_text").alias("text"))
-        short.union(unread).union(aside).withColumn("load_id", F.lit(token)).write.mode("append").partitionBy("load_id").parquet(self.path(PROBLEM_LINES))
+        self._put(PROBLEM_LINES, short.union(unread).union(aside), token)
 
     def replace_files(self, files: DataFrame, lines: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTORIES) -> DataFrame:
         """Put the last delivery of each loaded file in place of the one that is stored.
@@ -456,17 +613,20 @@ class Warehouse:
         delivery is already stored is left alone, so a second run changes nothing. Returns
         (table_name, rows_added).
         """
-        state = self.state()
         last = last_deliveries(files, directories)
-        done = self._read_raw(REPLACED, REPLACED_SCHEMA).join(self.load_record().select("load_id").distinct(), "load_id", "left_semi")
-        due = last.join(self.loaded_files(state[0]).distinct(), "source_file", "left_semi").join(
-            done.select("source_file", "delivery_id"), ["source_file", "delivery_id"], "left_anti"
-        )
-        todo = stored(number_files(due), "load-files")
-        n_files = todo.count()
-        if not n_files:
-            return self.spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
-        return self._ingest_files(todo, lines, state, n_files, set_aside=True, replacing=True)
+        while True:
+            state = self.state()
+            due = last.join(self.loaded_files(state.loads).distinct(), "source_file", "left_semi").join(
+                self._replaced(), ["source_file", "delivery_id"], "left_anti"
+            )
+            todo = stored(number_files(due.withColumn("known", F.lit(False))), "load-files")
+            n_files = todo.count()
+            if not n_files:
+                return self.spark.createDataFrame([(t, 0) for t in TABLES], "table_name string, rows_added bigint")
+            try:
+                return self._ingest_files(todo, lines, state, n_files, set_aside=True, replacing=True)
+            except Overtaken:
+                continue
 
     def ingest_batches(self, files: DataFrame, lines: DataFrame, directories: Sequence[str] = DEFAULT_DIRECTORIES) -> DataFrame:
         """One load per landing batch, in batch order; returns (batch_no, table_name, rows_added)."""

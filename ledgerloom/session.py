@@ -9,11 +9,14 @@ fresh folder from the operating system's temporary area.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PUBLISHING = threading.Lock()
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -66,3 +69,27 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def publish(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder to a path that must not exist yet; False if it does.
+
+    The move is one step on file systems whose rename is atomic, such as HDFS, so of several
+    writers that want the same path exactly one succeeds.
+    """
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs
+    here, there = fs.Path(source), fs.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    system = there.getFileSystem(conf)
+    system.mkdirs(there.getParent())
+    here, there = system.makeQualified(here), system.makeQualified(there)
+    keep = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    with _PUBLISHING:  # a local disk checks and renames in two steps
+        try:
+            fs.FileContext.getFileContext(there.toUri(), conf).rename(here, there, keep)
+        except Py4JJavaError as e:
+            if "FileAlreadyExists" in e.java_exception.getClass().getName():
+                return False
+            raise
+    return True

@@ -1,12 +1,12 @@
 """Continuous loading of deliveries with Structured Streaming.
 
-The stream source is the deliveries manifest (``filing_files`` rows, one per
-delivered file). Each micro-batch looks up the lines of its deliveries in the lines
-table, with a delivery_id range predicate that Parquet min/max statistics can prune
-on, and hands them to the same load the batch path uses. Restarts are safe in two
-layers: the stream's checkpoint records which micro-batches finished, and a
-micro-batch that is replayed after a crash finds its files already committed in the
-warehouse (or its partial writes invisible) and loads exactly what is missing.
+Two streams tell what has landed: the deliveries manifest (``filing_files`` rows) and the
+lines themselves (of which only delivery_id is read). Each micro-batch is the set of
+deliveries that something landed for. The load then reads those deliveries from the tables
+and stores what is not stored yet, so it makes no difference whether a line lands before,
+with or after its delivery. Restarts are safe in two layers: the stream's checkpoint records
+which micro-batches finished, and a micro-batch that is replayed after a crash finds its
+lines already committed in the warehouse, or its partial writes invisible.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import clean_field, is_unreadable_amount
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.schema import DEFAULT_DIRECTORIES, FILING_FILES_SCHEMA
-from ledgerloom.session import list_dir
+from ledgerloom.schema import DEFAULT_DIRECTORIES, FILING_FILES_SCHEMA, FILING_LINES_SCHEMA
+from ledgerloom.session import list_dir, stored
 from ledgerloom.sources.landing import directory_rank, is_text_file
 
 
@@ -36,6 +36,14 @@ def delivery_stream(
     return reader.parquet(folder)
 
 
+def line_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of delivered files: Parquet files of filing_lines rows landing in ``folder``."""
+    reader = spark.readStream.schema(FILING_LINES_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
 def _lines_of(batch: DataFrame, lines: DataFrame) -> DataFrame:
     bounds = batch.agg(F.min("delivery_id").alias("lo"), F.max("delivery_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -44,49 +52,29 @@ def _lines_of(batch: DataFrame, lines: DataFrame) -> DataFrame:
     return in_range.join(batch.select("delivery_id"), "delivery_id", "left_semi")
 
 
-WAITING = "_waiting"
-
-
-def _waiting(warehouse: Warehouse, before: int) -> DataFrame:
-    """Deliveries that earlier micro-batches met before any of their lines had landed."""
-    path = warehouse.path(WAITING)
-    if not any(n.startswith("batch_id=") for n in list_dir(warehouse.spark, path)):
-        return warehouse.spark.createDataFrame([], FILING_FILES_SCHEMA)
-    kept = warehouse.spark.read.parquet(path).where(F.col("batch_id") < before)
-    return kept.select(*FILING_FILES_SCHEMA.fieldNames()).distinct()
-
-
 def stream_ingest(
     deliveries: DataFrame,
-    read_lines: Callable[[], DataFrame],
+    arriving_lines: DataFrame,
+    read_landing: Callable[[], tuple[DataFrame, DataFrame]],
     warehouse: Warehouse,
     checkpoint: str,
     directories: Sequence[str] = DEFAULT_DIRECTORIES,
     available_now: bool = True,
 ):
-    """Load each micro-batch of deliveries into ``warehouse``; returns the StreamingQuery.
+    """Load what lands into ``warehouse``, line by line as needed; returns the StreamingQuery.
 
-    ``read_lines`` opens the lines table; it is called for every micro-batch, so lines
-    that landed since the last one are seen. A delivery without any lines yet is not
-    recorded as loaded but waits, and every later micro-batch tries it again.
+    ``read_landing`` opens the tables of deliveries and lines; it is called for every
+    micro-batch, so all that has landed is seen. A file without lines counts as loaded, and
+    lines that come later are added to it.
     """
+    landed = deliveries.select("delivery_id").union(arriving_lines.select("delivery_id"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.limit(1).count():
-                late = _waiting(warehouse, batch_id)
-                lines = _lines_of(batch, read_lines()).unionByName(_lines_of(late, read_lines()))
-                both = batch.select(*FILING_FILES_SCHEMA.fieldNames()).unionByName(late)
-                landed = lines.select("delivery_id").distinct()
-                both.join(landed, "delivery_id", "left_anti").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                    "partitionOverwriteMode", "dynamic"
-                ).partitionBy("batch_id").parquet(warehouse.path(WAITING))
-                warehouse.ingest(both.join(landed, "delivery_id", "left_semi"), lines, directories)
-        finally:
-            batch.unpersist()
+        touched = stored(batch.distinct(), "stream-touched")
+        if not touched.isEmpty():
+            warehouse.ingest(*read_landing(), directories, deliveries=touched, late_lines=True)
 
-    writer = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

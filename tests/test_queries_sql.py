@@ -9,11 +9,14 @@ import pytest
 from sqlcheck import assert_same
 from ledgerloom import jobs
 from ledgerloom.operators import analytics_sql as AQ
+from ledgerloom.operators import figures_sql as TQ
 from ledgerloom.plans import migrate_sql as MQ
 from ledgerloom.plans import reports_sql as RQ
 from ledgerloom.sources import landing_sql as LQ
 
 CASES = [
+    (jobs.quarterly_cash_flows, TQ.QUARTERLY_CASH_FLOWS_SQL),
+    (jobs.point_in_time_figures, TQ.POINT_IN_TIME_FIGURES_SQL),
     (jobs.archive_scan, LQ.ARCHIVE_SCAN_SQL),
     (jobs.staging_rows, LQ.STAGING_ROWS_SQL),
     (jobs.bad_line_quarantine, LQ.BAD_LINE_QUARANTINE_SQL),
@@ -70,7 +73,7 @@ def test_job_matches_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
 
 
-ODD_CASES = CASES[:22]
+ODD_CASES = CASES[:24]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

@@ -13,14 +13,6 @@ from ledgerloom.sources.landing import read_landing
 from ledgerloom.streaming import deliveries as S
 
 
-def _land(df, folder, name):
-    """Write df as one Parquet file named ``name`` directly inside ``folder``."""
-    staging = tempfile.mkdtemp(prefix="part-")
-    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "out"))
-    part = next(f for f in os.listdir(os.path.join(staging, "out")) if f.endswith(".parquet"))
-    os.replace(os.path.join(staging, "out", part), os.path.join(folder, name))
-
-
 def _natural(wh, table):
     keys = {
         "market": ["name"], "sector": ["code"], "report_type": ["name"], "corporation": ["name"],
@@ -29,28 +21,42 @@ def _natural(wh, table):
     return sorted(map(tuple, wh.read(table).select(*keys).collect()), key=str)
 
 
-def test_stream_in_parts_with_restart_matches_batch_load(spark, small_dir):
+def test_lines_that_land_late_are_loaded_once(spark, small_dir):
     files, lines = read_landing(spark, small_dir)
-    ids = [r[0] for r in files.select("delivery_id").orderBy("delivery_id").collect()]
-    manifest = tempfile.mkdtemp(prefix="manifest-")
+    landing = tempfile.mkdtemp(prefix="landing-")
     checkpoint = os.path.join(tempfile.mkdtemp(prefix="ckpt-"), "stream")
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    cut = len(ids) // 2
-    # The manifest lands in three files; the stream stops after the first two parts and restarts.
-    parts = [ids[:cut // 2], ids[cut // 2:cut], ids[cut:]]
-    for i, part in enumerate(parts[:2]):
-        _land(files.where(F.col("delivery_id").isin(part)), manifest, f"part{i}.parquet")
-    stream = S.delivery_stream(spark, manifest, "*.parquet", files_per_trigger=1)
-    S.stream_ingest(stream, lambda: lines, wh, checkpoint).awaitTermination()
-    _land(files.where(F.col("delivery_id").isin(parts[2])), manifest, "part2.parquet")
-    stream = S.delivery_stream(spark, manifest, "*.parquet", files_per_trigger=1)
-    S.stream_ingest(stream, lambda: lines, wh, checkpoint).awaitTermination()
+
+    def land(table, rows):
+        rows.write.mode("append").parquet(f"{landing}/{table}.parquet")
+
+    def run():
+        deliveries = S.delivery_stream(spark, f"{landing}/filing_files.parquet")
+        arriving = S.line_stream(spark, f"{landing}/filing_lines.parquet")
+        S.stream_ingest(deliveries, arriving, lambda: read_landing(spark, landing), wh, checkpoint).awaitTermination()
+        return {t: _natural(wh, t) for t in TABLES}
+
+    # First every second line, with most of the deliveries; the other deliveries and lines follow after a restart.
+    early = F.col("line_no") % 2 == 0
+    land("filing_lines", lines.where(early))
+    land("filing_files", files.where("delivery_id % 3 <> 0"))
+    part = run()
+    land("filing_files", files.where("delivery_id % 3 = 0"))
+    land("filing_lines", lines.where(~early))
+    whole = run()
+    version = wh.state().version
+    assert run() == whole and wh.state().version == version
 
     batch = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     batch.ingest(files, lines)
-    for t in TABLES:
-        assert wh.read(t).count() == batch.read(t).count(), t
-        assert _natural(wh, t) == _natural(batch, t), t
+    assert 0 < len(part["report_item"]) < len(whole["report_item"])
+    assert whole == {t: _natural(batch, t) for t in TABLES}
+    problems = ["source_file", "line_no", "problem", "text"]
+    assert sorted(map(tuple, wh.problem_lines().select(*problems).collect())) == sorted(
+        map(tuple, batch.problem_lines().select(*problems).collect())
+    )
+    loaded = [r.source_file for r in wh.loaded_files().collect()]
+    assert len(loaded) == len(set(loaded)) == batch.loaded_files().count()
 
 
 def test_quarantine_monitor_counts(spark, small_dir):
