@@ -28,7 +28,7 @@ def delivery_stream(
 ) -> DataFrame:
     """Stream the deliveries manifest: Parquet files of filing_files rows landing in ``folder``.
 
-    ``pattern`` selects the manifest files by name among the folder's files.
+    ``folder`` may be a glob; ``pattern`` selects the manifest files by name among its files.
     """
     reader = spark.readStream.schema(FILING_FILES_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_trigger:
@@ -44,6 +44,14 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_
     return reader.parquet(folder)
 
 
+def landing_table(data_dir: str, name: str) -> str:
+    """Where a stream finds the table ``<data_dir>/<name>.parquet``, be it one file or a folder of them.
+
+    A stream reads a folder or a glob but no single file, so the path is a glob that only the table matches.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
 def _lines_of(batch: DataFrame, lines: DataFrame) -> DataFrame:
     bounds = batch.agg(F.min("delivery_id").alias("lo"), F.max("delivery_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -141,11 +149,10 @@ def stream_quarantine_monitor(
 
 
 def monitor_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Final per-batch_no counts written by ``stream_quarantine_monitor``."""
-    counts = spark.read.parquet(f"{output}/counts")
-    return counts.groupBy("batch_no").agg(
-        F.sum("deliveries").cast("long").alias("deliveries"),
-        F.sum("loaded").cast("long").alias("loaded"),
-        F.sum("short_lines").cast("long").alias("short_lines"),
-        F.sum("amount_rejects").cast("long").alias("amount_rejects"),
-    )
+    """Final per-batch_no counts written by ``stream_quarantine_monitor``; none if nothing has landed."""
+    figures = ("deliveries", "loaded", "short_lines", "amount_rejects")
+    if list_dir(spark, f"{output}/counts"):
+        counts = spark.read.parquet(f"{output}/counts")
+    else:
+        counts = spark.createDataFrame([], "batch_no bigint, " + ", ".join(f"{c} bigint" for c in figures))
+    return counts.groupBy("batch_no").agg(*[F.sum(c).cast("long").alias(c) for c in figures])

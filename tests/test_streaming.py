@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ledgerloom import jobs
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.landing import read_landing
@@ -80,3 +81,16 @@ def test_quarantine_monitor_counts(spark, small_dir):
         assert (g.deliveries, g.loaded, g.short_lines, g.amount_rejects) == (
             w.deliveries, w.loaded, w.short_lines, w.amount_rejects
         )
+
+
+def test_streams_read_a_table_of_one_file_or_of_many(spark, small_dir):
+    many = tempfile.mkdtemp(prefix="landing-")
+    files, lines = read_landing(spark, small_dir)
+    files.repartition(3).write.parquet(f"{many}/filing_files.parquet")
+    lines.write.parquet(f"{many}/filing_lines.parquet")
+    found = [sorted(map(tuple, jobs.stream_quarantine_monitor(spark, d).collect())) for d in (small_dir, many)]
+    assert found[0] == found[1] and sum(r[1] for r in found[1]) == files.count()
+
+
+def test_nothing_landed_gives_no_counts(spark):
+    assert S.monitor_totals(spark, tempfile.mkdtemp(prefix="monitor-")).count() == 0
