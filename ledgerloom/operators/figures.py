@@ -39,26 +39,28 @@ def quarterly_cash_flows(staging: DataFrame) -> DataFrame:
     """
     digits = F.regexp_replace("period_end", "[^0-9]", "")
     day = F.when(F.length(digits) == 8, F.regexp_replace(digits, "^(....)(..)(..)$", "$1-$2-$3").try_cast("date"))
-    flows = staging.where(F.col("dir_rank").isin(SEPARATE_CASH_FLOWS, CASH_FLOWS) & F.col("amount").isNotNull()).where(
-        F.col("account_code").isNotNull() & F.col("account_name").isNotNull() & ~_is_cash_balance()
-    )
-    dated = flows.select(
+    flow = F.col("amount").isNotNull() & F.col("account_code").isNotNull() & F.col("account_name").isNotNull() & ~_is_cash_balance()
+    dated = staging.where(F.col("dir_rank").isin(SEPARATE_CASH_FLOWS, CASH_FLOWS)).select(
         "stock_code",
         (F.col("dir_rank") == CASH_FLOWS).alias("consolidated"),
         "account_code",
         "currency",
         "arrival",
         "amount",
+        flow.alias("is_flow"),
         F.year(day).alias("year"),
         F.month(day).alias("month"),
         integer_code("fiscal_month").alias("last_month"),
-    ).where("last_month BETWEEN 1 AND 12 AND month IS NOT NULL")
-    months_left = (F.col("last_month") - F.col("month") + 12) % 12
-    quarters = dated.withColumn("quarter", F.when(months_left % 3 == 0, 4 - months_left / 3).cast("int")).where("quarter IS NOT NULL")
-    first = quarters.groupBy(*CASH_FLOW_KEY, "year", "month").agg(F.min_by(F.struct("quarter", "amount"), "arrival").alias("f"))
-    figures = first.select(
-        *CASH_FLOW_KEY, "year", "month", "f.quarter", F.col("f.amount").alias("amount_to_date"), (F.col("year") * 12 + F.col("month")).alias("_at")
     )
+    months_left = F.when(F.col("last_month").between(1, 12), (F.col("last_month") - F.col("month") + 12) % 12)
+    quarters = dated.withColumn("quarter", F.when(F.col("is_flow") & (months_left % 3 == 0), 4 - months_left / 3).cast("int"))
+    # Other lines take no part in the minimum. A filter here would run before the join with the files and clean every
+    # field of every line anew for each mention of it.
+    order = F.when(F.col("quarter").isNotNull(), F.col("arrival"))
+    first = quarters.withColumn("order", order).groupBy(*CASH_FLOW_KEY, "year", "month").agg(
+        F.min_by("quarter", "order").alias("quarter"), F.min_by("amount", "order").alias("amount_to_date")
+    )
+    figures = first.where("quarter IS NOT NULL").withColumn("_at", F.col("year") * 12 + F.col("month"))
     three_months_before = Window.partitionBy(*CASH_FLOW_KEY).orderBy("_at").rangeBetween(-3, -3)
     before = F.first(F.struct("quarter", "amount_to_date")).over(three_months_before)
     single = F.when(F.col("quarter") == 1, F.col("amount_to_date")).when(
