@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 from ledgerloom.operators.deliveries import delivery_changes
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans.warehouse import LoadRefused, Warehouse
 from ledgerloom.schema import FILING_FILES_SCHEMA, FILING_LINES_SCHEMA, LOAD_ORDER, TABLES
 
 LINE = "손익계산서|[00000{n}]|회사{n}|M|100|업종|12|2021-12-31|사업보고서|KRW|a{n}|매출액|{amount}"
@@ -121,3 +121,27 @@ def test_last_delivery_takes_the_place_of_the_first(spark):
 def test_changes_between_deliveries(spark):
     found = delivery_changes(*archive(spark), LOAD_ORDER).collect()
     assert [tuple(r) for r in found] == [(FIRST, 4, 3, 3, 3)]
+
+
+def test_waiting_batches_are_written_in_one_pass(spark, monkeypatch):
+    """Three batches are three loads, but their lines are cleaned and their tables written once."""
+    files, lines = archive(spark)
+    files = files.unionByName(files.where("delivery_id = 2").selectExpr("9L delivery_id", "replace(source_file, '_02_', '_03_') source_file", "delivered_at", "9L batch_no", "header"))
+    lines = lines.unionByName(lines.where("delivery_id = 2").drop("delivery_id").selectExpr("9L delivery_id", "*"))
+    wh, written, append = fresh(spark), [], Warehouse._append
+    monkeypatch.setattr(Warehouse, "_append", lambda self, table, *args: written.append(table) or append(self, table, *args))
+    added = {(r.batch_no, r.table_name): r.rows_added for r in wh.ingest_batches(files, lines).collect()}
+    assert sorted(written) == sorted(TABLES)
+    assert [added[b, "report_item"] for b in (1, 2, 3, 4, 9)] == [3, 1, 0, 0, 1]
+    in_turn = fresh(spark)
+    for batch in (1, 2, 9):
+        in_turn.ingest(files, lines, deliveries=files.where(f"batch_no = {batch}"))
+    assert all(rows(wh.read(t)) == rows(in_turn.read(t)) for t in TABLES)
+
+
+def test_a_refused_batch_leaves_those_before_it_loaded(spark):
+    files, lines = archive(spark)
+    wh = fresh(spark)
+    with pytest.raises(LoadRefused, match="market"):
+        wh.ingest_batches(files, lines, LOAD_ORDER)
+    assert wh.read("report_item").count() == 4 and wh.history().count() == 2
