@@ -136,6 +136,7 @@ def test_waiting_batches_are_written_in_one_pass(spark, monkeypatch):
     in_turn = fresh(spark)
     for batch in (1, 2, 9):
         in_turn.ingest(files, lines, deliveries=files.where(f"batch_no = {batch}"))
+    assert [(r.load_id, r.files, r.market_rows, r.report_item_rows) for r in wh.history().orderBy("load_id").collect()] == [(1, 1, 1, 3), (2, 1, 0, 1), (3, 1, 0, 1)]
     assert all(rows(wh.read(t)) == rows(in_turn.read(t)) for t in TABLES)
 
 
