@@ -9,6 +9,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.deliveries import delivery_changes
 from ledgerloom.plans.warehouse import LoadRefused, Warehouse
@@ -128,6 +129,8 @@ def test_waiting_batches_are_written_in_one_pass(spark, monkeypatch):
     files, lines = archive(spark)
     files = files.unionByName(files.where("delivery_id = 2").selectExpr("9L delivery_id", "replace(source_file, '_02_', '_03_') source_file", "delivered_at", "9L batch_no", "header"))
     lines = lines.unionByName(lines.where("delivery_id = 2").drop("delivery_id").selectExpr("9L delivery_id", "*"))
+    short = lines.where("delivery_id = 9").withColumns({"line_no": F.lit(2).cast("long"), "amount": F.lit(None).cast("string")})
+    lines = lines.unionByName(short)
     wh, written, append = fresh(spark), [], Warehouse._append
     monkeypatch.setattr(Warehouse, "_append", lambda self, table, *args: written.append(table) or append(self, table, *args))
     added = {(r.batch_no, r.table_name): r.rows_added for r in wh.ingest_batches(files, lines).collect()}
@@ -137,6 +140,7 @@ def test_waiting_batches_are_written_in_one_pass(spark, monkeypatch):
     for batch in (1, 2, 9):
         in_turn.ingest(files, lines, deliveries=files.where(f"batch_no = {batch}"))
     assert [(r.load_id, r.files, r.market_rows, r.report_item_rows) for r in wh.history().orderBy("load_id").collect()] == [(1, 1, 1, 3), (2, 1, 0, 1), (3, 1, 0, 1)]
+    assert [tuple(r)[1:4] for r in wh.problem_lines().collect()] == [(2, 9, "short_line")]
     assert all(rows(wh.read(t)) == rows(in_turn.read(t)) for t in TABLES)
 
 
