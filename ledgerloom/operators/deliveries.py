@@ -82,14 +82,18 @@ def delivery_changes(files: DataFrame, lines: DataFrame, directories: Sequence[s
     last = last_deliveries(files, directories)
     first = archive_scan(files, directories).join(last.select("source_file"), "source_file", "left_semi")
     both = first.withColumn("newer", F.lit(False)).unionByName(last.withColumn("newer", F.lit(True)))
-    accepted = clean_lines(lines.join(both, "delivery_id"), keep=["newer"]).where(missing_fields() == "")
+    # Not a filter: it would run before the join and clean every field of every line anew for each mention of it.
+    cleaned = clean_lines(lines.join(both, "delivery_id"), keep=["newer"]).withColumn("accepted", missing_fields() == "")
+
+    def accepted(newer: bool) -> Column:
+        return F.col("accepted") & (F.col("newer") == newer)
 
     def content(newer: bool) -> Column:
-        return F.max(F.when(F.col("newer") == newer, F.struct(*FIELD_COLUMNS)))
+        return F.max(F.when(accepted(newer), F.struct(*FIELD_COLUMNS)))
 
-    numbered = accepted.groupBy("source_file", "line_no").agg(
+    numbered = cleaned.groupBy("source_file", "line_no").agg(
         content(False).alias("before"), content(True).alias("after"),
-        F.count_if(~F.col("newer")).alias("n_before"), F.count_if("newer").alias("n_after"),
+        F.count_if(accepted(False)).alias("n_before"), F.count_if(accepted(True)).alias("n_after"),
     )
     changes = numbered.groupBy("source_file").agg(
         F.sum("n_before").alias("items_before"), F.sum("n_after").alias("items_after"),
