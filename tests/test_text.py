@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from hypothesis import given, settings
@@ -9,6 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text as T
+from ledgerloom.operators.ids import arrival
+from ledgerloom.schema import FIELD_COLUMNS
+from ledgerloom.sources.landing import clean_lines
 
 # Odd values on purpose: Unicode spaces, quotes, tokens, exponents, junk.
 ODD = [
@@ -102,3 +106,23 @@ def test_sentinel_shows_only_exact_nan(spark):
     df = spark.createDataFrame([("nan",), ("banana",), (None,), ("NaN",), (" nan",)], "v string")
     assert [r[0] for r in df.select(T.null_if_sentinel("v")).collect()] == [None, "banana", None, "NaN", " nan"]
     assert df.select(F.count("*")).first()[0] == 5
+
+
+def test_cleaning_all_fields_leaves_methods_that_the_jvm_compiles(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes for good, which makes loads several times slower."""
+    places = "source_file string, line_no bigint, dir_rank int, year int, batch_no bigint, file_seq bigint"
+    raw = spark.createDataFrame([], ", ".join([places, *[f"{c} string" for c in FIELD_COLUMNS]]))
+    staged = clean_lines(raw, keep=["file_seq"]).withColumn("arrival", arrival("file_seq", "line_no"))
+    staged.withColumn("unread", F.when(T.is_unreadable_amount("amount_text"), F.col("amount_text"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_fields_of_lines_are_cleaned_like_single_texts(spark):
+    """White space, quotes and missing tokens at either end, alone and together; all texts are made up."""
+    white = ["", " ", "\t", "\u3000", "\u2009", "\x1f", "\x85"]
+    inner = ["", "a", "nan", "NULL", '"', '""', '"a"', '"nan"', '" b "', '"say ""x"""', 'a"', '"a', "가 나", "\u3001", "!", "\x7f", "\u200b"]
+    texts = [a + x + b for a in white for x in inner for b in white]
+    rows = spark.createDataFrame([(x,) for x in [*texts, None]], "raw string")
+    got = T.clean_columns(rows.withColumn("field", F.col("raw")), ["field"]).collect()
+    assert [r["field"] for r in got] == [py_clean(r["raw"]) for r in got]
