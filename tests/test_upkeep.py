@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +150,23 @@ def test_waiting_batches_are_written_in_one_pass(spark, monkeypatch):
     assert all(rows(wh.read(t)) == rows(in_turn.read(t)) for t in TABLES)
 
 
+def test_records_of_batches_are_written_beside_their_tables(spark, monkeypatch):
+    """Items wait here until both records are being written, which needs no table to be ready."""
+    begun, put = {t: threading.Event() for t in ("_problem_lines", "_loaded_files")}, Warehouse._put
+
+    def waiting(self, table, *args):
+        if table in begun:
+            begun[table].set()
+        if table == "report_item":
+            assert all(e.wait(30) for e in begun.values())
+        put(self, table, *args)
+
+    monkeypatch.setattr(Warehouse, "_put", waiting)
+    wh = fresh(spark)
+    wh.ingest_batches(*archive(spark))
+    assert wh.read("report_item").count() == 4 and wh.loaded_files().count() == 2
+
+
 def test_a_refused_batch_leaves_those_before_it_loaded(spark):
     files, lines = archive(spark)
     wh = fresh(spark)
