@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.migrate import migrate_into, read_old_store
 from ledgerloom.plans.warehouse import Warehouse
-from ledgerloom.schema import TABLES
+from ledgerloom.schema import DEFAULT_DIRECTORIES, TABLES
 from ledgerloom.sources.archive_files import archive_tables, read_archive
 from ledgerloom.sources.landing import read_landing, staging_rows
 
@@ -83,3 +83,19 @@ def test_ingest_onto_old_store_keeps_stored_rows(spark, small_dir):
         assert new_ids == list(range(top[t] + 1, top[t] + 1 + added[t])), t
     names = wh.read("market").groupBy("name").count().where("count > 1").count()
     assert names == 0
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    folder = tmp_path / "archive" / DEFAULT_DIRECTORIES[0]
+    folder.mkdir(parents=True)
+    for n in range(40):
+        (folder / f"2020_{n}.txt").write_text(f"header\na{n}\nb{n}\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # one small file fills a task
+    try:
+        files, lines = archive_tables(spark, f"file://{tmp_path}/archive")
+        assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        found = {(r["delivery_id"].rpartition("_")[2], r["line_no"], r["statement_type"]) for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(f"{n}.txt", i, f"{x}{n}") for n in range(40) for i, x in ((1, "a"), (2, "b"))}
