@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.deliveries import delivery_changes
 from ledgerloom.plans.warehouse import LoadRefused, Warehouse
 from ledgerloom.schema import FILING_FILES_SCHEMA, FILING_LINES_SCHEMA, LOAD_ORDER, TABLES
+from ledgerloom.session import list_dir
 
 LINE = "손익계산서|[00000{n}]|회사{n}|M|100|업종|12|2021-12-31|사업보고서|KRW|a{n}|매출액|{amount}"
 FIRST, SECOND, EQUITY = (
@@ -173,3 +174,16 @@ def test_a_refused_batch_leaves_those_before_it_loaded(spark):
     with pytest.raises(LoadRefused, match="market"):
         wh.ingest_batches(files, lines, LOAD_ORDER)
     assert wh.read("report_item").count() == 4 and wh.history().count() == 2
+
+
+def test_files_do_not_multiply_with_the_batches_written_together(spark):
+    files, lines = archive(spark)
+    wh, whole = fresh(spark), fresh(spark)
+    wh.ingest_batches(files, lines)
+    whole.ingest(files, lines)
+    assert wh.history().count() == 2
+
+    def folders(warehouse):
+        return {t: len([n for n in list_dir(spark, warehouse.path(t)) if "=" in n]) for t in (*TABLES, "_loads", "_loaded_files")}
+
+    assert folders(wh) == folders(whole) == dict.fromkeys((*TABLES, "_loads", "_loaded_files"), 1)
